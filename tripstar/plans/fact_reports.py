@@ -442,3 +442,31 @@ SELECT BatchNo AS batch_no, count(*) AS rows,
   count(*) FILTER (WHERE MtaTaxAmount IS NULL OR MtaTaxAmount NOT IN (-0.50, 0.00, 0.50)) AS odd_tax_rows,
   bool_or(Id IN (SELECT Id FROM shared)) AS ids_repeated, min(Id) AS min_id, max(Id) AS max_id
 FROM fleet_facts GROUP BY BatchNo"""
+
+
+# ---------------------------------------------------------------- heavy_hitter_routes
+def heavy_hitter_routes(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
+    """Routes carrying at least ``share`` of all current trips, with their trip counts.
+
+    Distinct routes are bounded by zone pairs, so an exact partial aggregate per route is as
+    cheap as a sketch and its counts carry no estimation error; the threshold is applied to
+    the aggregated table only.
+    """
+    f = current(spark, base)
+    g = f.groupBy(
+        F.col("PickupLocationDimensionId").alias("pickup_zone_id"), F.col("DropLocationDimensionId").alias("dropoff_zone_id")
+    ).agg(F.count(F.lit(1)).alias("est_trips"))
+    total = F.sum("est_trips").over(Window.partitionBy())
+    return g.withColumn("__n", total).filter(F.col("est_trips") >= F.lit(share) * F.col("__n")).drop("__n")
+
+
+# ---------------------------------------------------------------- zone_flow_rank
+def zone_flow_rank(spark: SparkSession, base: str) -> DataFrame:
+    """PageRank of zones in the trip flow network, each route weighted by its trips."""
+    from tripstar.operators.graph import pagerank
+
+    f = current(spark, base)
+    edges = f.groupBy(
+        F.col("PickupLocationDimensionId").alias("src"), F.col("DropLocationDimensionId").alias("dst")
+    ).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    return pagerank(edges).select(F.col("node").cast("int").alias("zone_id"), "rank")

@@ -209,3 +209,23 @@ DERIVE_DATE_TIME_KEYS_SQL = """SELECT tpep_pickup_datetime, tpep_dropoff_datetim
   CAST(tpep_pickup_datetime AS DATE) AS pickup_date, strftime(tpep_pickup_datetime, '%H:%M') AS pickup_time,
   CAST(tpep_dropoff_datetime AS DATE) AS dropoff_date, strftime(tpep_dropoff_datetime, '%H:%M') AS dropoff_time
 FROM yellow_trips"""
+
+
+# ---------------------------------------------------------------- scan_parquet_trimmed / declared
+def scan_parquet_trimmed(spark: SparkSession, base: str) -> DataFrame:
+    """Trip files with their own schema; text columns lose surrounding spaces (U+0020 only)."""
+    df = trips(spark, base)
+    return df.select(*[F.trim(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+
+
+def scan_parquet_declared(spark: SparkSession, base: str) -> DataFrame:
+    """Trip files under the declared schema: the 19 fields, ``source_file``, and the null
+    ``custom_errors`` and ``Id`` placeholders the files lack; text trimmed of spaces."""
+    from pyspark.sql import types as T
+
+    from tripstar.contracts import DECLARED_TRIP_SCHEMA
+
+    fields = list(DECLARED_TRIP_SCHEMA.fields)
+    schema = T.StructType(fields[:19] + [T.StructField("source_file", T.StringType())] + fields[19:])
+    df = spark.read.schema(schema).parquet(f"{base}/yellow_trips.parquet")
+    return df.select(*[F.trim(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])

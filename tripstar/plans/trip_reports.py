@@ -280,3 +280,15 @@ b AS (SELECT min(CAST(tpep_pickup_datetime AS DATE)) AS lo, max(CAST(tpep_dropof
 d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date_key FROM b)
 SELECT date_key, year(date_key) AS year, quarter(date_key) AS quarter, month(date_key) AS month,
        day(date_key) AS day, isodow(date_key) AS iso_weekday FROM d"""
+
+
+# ---------------------------------------------------------------- assign_surrogate_keys
+def assign_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Fact ids for the valid trips: continuing after the stored ids, one range per file in
+    file-name order, independent of partitioning (see ``tripstar.operators.keys``)."""
+    from tripstar.operators.keys import assign_surrogate_keys as number
+    from tripstar.sources.tables import ROW_INDEX, ROW_PATH, read_trips_keyed, table_path
+
+    seed = read_table(spark, base, "fleet_facts").agg(F.coalesce(F.max("Id"), F.lit(0)) + 1).first()[0]
+    good = good_rows(read_trips_keyed(spark, table_path(base, "yellow_trips")))
+    return number(good, seed, "source_file", [ROW_PATH, ROW_INDEX]).select("source_file", "Id")
