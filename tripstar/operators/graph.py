@@ -2,8 +2,9 @@
 
 Each iteration is one join of the edge list with the current ranks and one aggregate by
 destination; rank mass of nodes without out-edges is spread evenly.  Lineage is cut with
-``checkpoint`` every few iterations so a long run neither grows its plan without bound nor
-recomputes from scratch after a lost executor.
+``checkpoint`` after every iteration: each new rank vector reads the previous one twice (for the
+flow and for the mass of nodes without out-edges), so an uncut plan would double in size with
+every step; the checkpoint also means a lost executor never recomputes earlier iterations.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tripstar.session import checkpoint_dir
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 200, checkpoint_every: int = 5
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_iter: int = 300, check_every: int = 5
 ) -> DataFrame:
     """Stationary ranks of nodes of ``edges`` (src, dst, weight); ranks sum to 1.
 
@@ -45,9 +46,12 @@ def pagerank(
                 (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.col("dm") / F.lit(n))).alias("rank"),
             )
         )
-        new = new.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else new.cache()
-        delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        new = new.checkpoint(eager=True)
+        if (i + 1) % check_every == 0:
+            delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
+                F.sum(F.abs(F.col("rank") - F.col("old")))
+            ).first()[0]
+            if delta is not None and delta < tol:
+                return new
         ranks = new
-        if delta is not None and delta < tol:
-            break
     return ranks
