@@ -16,17 +16,23 @@ from pyspark.sql import types as T
 
 from tripstar.contracts import TRIP_COLUMNS, TRIP_SCHEMA
 from tripstar.operators.validate import good_rows
+from tripstar.sources.tables import ROW_INDEX, ROW_PATH
 
 LANDING_SCHEMA = T.StructType(list(TRIP_SCHEMA.fields) + [T.StructField("source_file", T.StringType())])
 
 
-def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    return (
+def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1, with_position: bool = False) -> DataFrame:
+    """The landing folder as a stream; ``with_position`` adds each row's physical file path and
+    row index, the order key surrogate keys use."""
+    s = (
         spark.readStream.schema(LANDING_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .parquet(folder)
     )
+    if with_position:
+        s = s.select("*", F.col("_metadata.file_path").alias(ROW_PATH), F.col("_metadata.row_index").alias(ROW_INDEX))
+    return s
 
 
 def _run(writer, available_now: bool = True) -> None:
@@ -105,8 +111,8 @@ def run_landing_load(spark: SparkSession, landing: str, wh, checkpoint: str, ava
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            load_files(spark, batch, wh, order_cols=tuple(TRIP_COLUMNS))
+            load_files(spark, batch, wh)
         finally:
             batch.unpersist()
 
-    _run(landing_stream(spark, landing).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+    _run(landing_stream(spark, landing, with_position=True).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
