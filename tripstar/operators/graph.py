@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.session import checkpoint_dir
+from tripstar.session import checkpoint_dir, freeze
 
 
 def pagerank(
@@ -25,10 +25,10 @@ def pagerank(
     """
     checkpoint_dir(edges.sparkSession)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.checkpoint(eager=True)
+    nodes = freeze(nodes)
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")).checkpoint(eager=True)
+    norm = freeze(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")))
     sources = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     for i in range(max_iter):
@@ -46,7 +46,7 @@ def pagerank(
                 (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.col("dm") / F.lit(n))).alias("rank"),
             )
         )
-        new = new.checkpoint(eager=True)
+        new = freeze(new)
         if (i + 1) % check_every == 0:
             delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
                 F.sum(F.abs(F.col("rank") - F.col("old")))

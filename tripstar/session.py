@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,4 +26,10 @@ def freeze(df: DataFrame) -> DataFrame:
     recomputed after the run has started writing, even when an executor is lost.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without a persisted copy, an eager checkpoint computes its input twice: once to count
+    # and once to write the checkpoint files.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
