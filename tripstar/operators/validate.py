@@ -85,5 +85,14 @@ def split_good_bad(validated: DataFrame, error_col: str = "errors") -> tuple[Dat
 
 
 def good_rows(df: DataFrame, contract: Sequence[Field] = TRIP_CONTRACT) -> DataFrame:
-    """Rows that pass the contract, columns unchanged (the filter stays in the scan's stage)."""
-    return df.filter(error_column(df.schema, contract).isNull())
+    """Rows that pass the contract, columns unchanged (the filter stays in the scan's stage).
+
+    The not-null rules are repeated as plain ``IS NOT NULL`` conjuncts: they imply nothing new,
+    but Spark can push them into the Parquet scan and skip row groups with them.
+    """
+    present = set(df.columns)
+    cond = error_column(df.schema, contract).isNull()
+    for f in contract:
+        if f.not_null and f.name in present:
+            cond = F.col(f.name).isNotNull() & cond
+    return df.filter(cond)

@@ -470,3 +470,58 @@ def zone_flow_rank(spark: SparkSession, base: str) -> DataFrame:
         F.col("PickupLocationDimensionId").alias("src"), F.col("DropLocationDimensionId").alias("dst")
     ).agg(F.count(F.lit(1)).cast("double").alias("weight"))
     return pagerank(edges).select(F.col("node").cast("int").alias("zone_id"), "rank")
+
+
+# ---------------------------------------------------------------- fact_batch_volume
+def fact_batch_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Per batch stored in the fact table: its ledger file and status, rows, revenue, id range,
+    pickup-date span and load time - to watch what each load appended."""
+    from tripstar.operators.ledger import ledger_state
+
+    facts, ledger = facts_and_ledger(spark, base)
+    per_batch = facts.groupBy(F.col("BatchNo").alias("batch_no")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        _money("TotalAmount").alias("revenue"),
+        F.min("Id").alias("min_id"),
+        F.max("Id").alias("max_id"),
+        F.min("PickupDate").alias("first_pickup_date"),
+        F.max("PickupDate").alias("last_pickup_date"),
+        F.max("LastUpdatedOn").alias("loaded_at"),
+    )
+    state = ledger_state(ledger).select(
+        F.col("BatchId").alias("batch_no"), F.col("FileName").alias("file_name"),
+        F.coalesce(F.col("Status"), F.lit("open")).alias("status"),
+    )
+    j = per_batch.join(bounded_broadcast(state), "batch_no", "left")
+    return j.select("batch_no", "file_name", "status", "rows", "revenue", "min_id", "max_id",
+                    "first_pickup_date", "last_pickup_date", "loaded_at")
+
+
+FACT_BATCH_VOLUME_SQL = """WITH b AS (SELECT BatchNo AS batch_no, count(*) AS rows, CAST(sum(TotalAmount) AS DECIMAL(20,2)) AS revenue,
+  min(Id) AS min_id, max(Id) AS max_id, min(PickupDate) AS first_pickup_date, max(PickupDate) AS last_pickup_date,
+  max(LastUpdatedOn) AS loaded_at FROM fleet_facts GROUP BY 1)
+SELECT b.batch_no, l.FileName AS file_name, CASE WHEN l.BatchId IS NULL THEN NULL ELSE coalesce(l.Status, 'open') END AS status,
+  rows, revenue, min_id, max_id, first_pickup_date, last_pickup_date, loaded_at
+FROM b LEFT JOIN load_batches l ON l.BatchId = b.batch_no"""
+
+
+# ---------------------------------------------------------------- zone_pickup_dropoff_balance
+def zone_pickup_dropoff_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Per zone id of the current facts: pickups, drop-offs and net arrivals (drop-offs minus
+    pickups) - where cabs pile up and where they must be sent."""
+    f = current(spark, base)
+    both = f.select(
+        F.explode(F.array(
+            F.struct(F.col("PickupLocationDimensionId").alias("zone_id"), F.lit(1).alias("p"), F.lit(0).alias("d")),
+            F.struct(F.col("DropLocationDimensionId").alias("zone_id"), F.lit(0).alias("p"), F.lit(1).alias("d")),
+        )).alias("e")
+    ).select("e.*")
+    g = both.groupBy("zone_id").agg(F.sum("p").cast("bigint").alias("pickups"), F.sum("d").cast("bigint").alias("dropoffs"))
+    return g.withColumn("net_arrivals", F.col("dropoffs") - F.col("pickups"))
+
+
+ZONE_PICKUP_DROPOFF_BALANCE_SQL = f"""WITH {CURRENT_FACTS_CTE},
+e AS (SELECT PickupLocationDimensionId AS zone_id, 1 AS p, 0 AS d FROM current_facts
+      UNION ALL SELECT DropLocationDimensionId, 0, 1 FROM current_facts)
+SELECT zone_id, CAST(sum(p) AS BIGINT) AS pickups, CAST(sum(d) AS BIGINT) AS dropoffs,
+  CAST(sum(d) - sum(p) AS BIGINT) AS net_arrivals FROM e GROUP BY zone_id"""
