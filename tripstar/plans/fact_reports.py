@@ -424,17 +424,24 @@ def approx_distinct_routes_daily(spark: SparkSession, base: str, rsd: float = 0.
 def mta_tax_anomalies_by_batch(spark: SparkSession, base: str) -> DataFrame:
     """Per batch of the whole fact table: rows, odd tax values, ids shared with other batches."""
     facts = read_table(spark, base, "fleet_facts")
-    per_id = facts.groupBy("Id").agg(F.count_distinct("BatchNo").alias("__batches"))
-    shared = per_id.filter(F.col("__batches") > 1).select(F.col("Id").alias("__sid"))
-    odd = ~F.col("MtaTaxAmount").isin(F.lit(-0.5).cast("decimal(10,2)"), F.lit(0).cast("decimal(10,2)"), F.lit(0.5).cast("decimal(10,2)"))
-    per_batch = facts.join(shared, F.col("Id") == F.col("__sid"), "left").groupBy(F.col("BatchNo").alias("batch_no")).agg(
+    # Ids shared between batches, found on distinct (Id, batch) pairs: a hot Id collapses to a
+    # few pairs, so no join ever meets all of its rows.
+    pairs = facts.select("Id", "BatchNo").distinct()
+    shared_ids = pairs.groupBy("Id").agg(F.count(F.lit(1)).alias("__nb")).filter(F.col("__nb") > 1)
+    repeated = pairs.join(shared_ids, "Id", "left_semi").select(F.col("BatchNo").alias("batch_no")).distinct()
+    repeated = repeated.withColumn("ids_repeated", F.lit(True))
+    allowed = [F.lit(x).cast("decimal(10,2)") for x in ("-0.50", "0.00", "0.50")]
+    odd = ~F.col("MtaTaxAmount").isin(*allowed)
+    per_batch = facts.groupBy(F.col("BatchNo").alias("batch_no")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.coalesce(odd, F.lit(True))).alias("odd_tax_rows"),
-        (F.count("__sid") > 0).alias("ids_repeated"),
         F.min("Id").alias("min_id"),
         F.max("Id").alias("max_id"),
     )
-    return per_batch
+    out = per_batch.join(repeated, "batch_no", "left")
+    return out.select(
+        "batch_no", "rows", "odd_tax_rows", F.coalesce(F.col("ids_repeated"), F.lit(False)).alias("ids_repeated"), "min_id", "max_id"
+    )
 
 
 MTA_TAX_ANOMALIES_BY_BATCH_SQL = """WITH shared AS (SELECT Id FROM fleet_facts GROUP BY Id HAVING count(DISTINCT BatchNo) > 1)

@@ -140,20 +140,52 @@ GROUP BY 1"""
 
 
 # ---------------------------------------------------------------- trip_duration_quantiles_by_borough
-def exact_quantiles(values: DataFrame, group: str, value: str, qs: dict[str, float]) -> DataFrame:
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null as a value of its own (a null group is a group)."""
+    r = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    out = left.join(r, cond, how)
+    return out if how in ("left_semi", "left_anti") else out.drop(*[f"__r_{k}" for k in keys])
+
+
+def exact_quantiles(values: DataFrame, group: str, value: str, qs: dict[str, float], width: float) -> DataFrame:
     """Nearest-rank quantiles per group: the smallest v with at least q*n values <= v.
 
-    Values are first counted per (group, value) - a partial aggregate - and the running count
-    is taken over that smaller table, so no group ever has to sit whole in one task's memory.
+    Two levels, so no task ever holds a whole group: values are first counted per
+    (group, bucket of ``width``) - a partial aggregate - and running sums over that table find,
+    for each q, the one bucket holding the q-th value.  Only rows in those buckets are then
+    counted per distinct value and ranked exactly, bucket by bucket.
     """
-    per_value = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(group)
-    ranked = per_value.select(
-        group, value, F.sum("__c").over(w).alias("__cum"), F.sum("__c").over(total).alias("__n")
+    v = F.col(value)
+    bucketed = values.filter(v.isNotNull()).withColumn("__b", F.floor(v / F.lit(width)))
+    per_bucket = bucketed.groupBy(group, "__b").agg(F.count(F.lit(1)).alias("__c"))
+    running = Window.partitionBy(group).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per_bucket.select(
+        group, "__b", "__c", F.sum("__c").over(running).alias("__cum"), F.sum("__c").over(Window.partitionBy(group)).alias("__n")
     )
-    aggs = [F.min(F.when(F.col("__cum") >= F.lit(q) * F.col("__n"), F.col(value))).alias(name) for name, q in qs.items()]
-    return ranked.groupBy(group).agg(F.first("__n").alias("trips"), *aggs, F.max(value).alias("__max"))
+    targets = None
+    for name, q in qs.items():
+        t = (
+            cum.filter(F.col("__cum") >= F.lit(q) * F.col("__n"))
+            .groupBy(group)
+            .agg(F.min(F.struct("__b", "__cum", "__c", "__n")).alias("t"))
+            .select(group, F.lit(name).alias("__q"), F.lit(q).alias("__qv"), "t.__b",
+                    (F.col("t.__cum") - F.col("t.__c")).alias("__before"), "t.__n")
+        )
+        targets = t if targets is None else targets.unionByName(t)
+    targets = bounded_broadcast(targets)
+    in_target = _join_null_safe(bucketed, targets.select(group, "__b").distinct(), [group, "__b"], "left_semi")
+    per_value = in_target.groupBy(group, "__b", value).agg(F.count(F.lit(1)).alias("__vc"))
+    within = Window.partitionBy(group, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = per_value.select(group, "__b", value, F.sum("__vc").over(within).alias("__wc"))
+    picked = _join_null_safe(ranked, targets, [group, "__b"]).filter(F.col("__before") + F.col("__wc") >= F.col("__qv") * F.col("__n"))
+    answers = picked.groupBy(group).pivot("__q", list(qs)).agg(F.min(value))
+    totals = per_bucket.groupBy(group).agg(F.sum("__c").alias("trips"))
+    highest = values.groupBy(group).agg(F.max(value).alias("__max"))
+    return _join_null_safe(_join_null_safe(totals, answers, [group], "left"), highest, [group], "left")
 
 
 def trip_duration_quantiles_by_borough(spark: SparkSession, base: str) -> DataFrame:
@@ -164,7 +196,7 @@ def trip_duration_quantiles_by_borough(spark: SparkSession, base: str) -> DataFr
         F.col("tpep_pickup_datetime").cast("timestamp")
     )
     dur = df.select(F.col("pu_borough").alias("borough"), (secs / F.lit(60_000_000.0)).alias("duration"))
-    q = exact_quantiles(dur, "borough", "duration", {"p50": 0.5, "p90": 0.9})
+    q = exact_quantiles(dur, "borough", "duration", {"p50": 0.5, "p90": 0.9}, width=1.0 / 60)
     return q.select("borough", F.col("trips").cast("bigint"), "p50", "p90", F.col("__max").alias("max_minutes"))
 
 
