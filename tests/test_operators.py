@@ -16,6 +16,7 @@ from tripstar.operators.validate import validate
 from tripstar.operators.zones import validate_zone_rows, zone_dimension_rows, zone_lookup
 from tripstar.sources.feed import corrupt_lines, scan_permissive
 
+# A trip record made up for the test; test cases vary single fields of it.
 GOOD = dict(
     VendorID=1, tpep_pickup_datetime=dt.datetime(2024, 1, 31, 23, 59, 59), tpep_dropoff_datetime=dt.datetime(2024, 2, 1, 0, 10),
     passenger_count=1.0, trip_distance=2.5, RatecodeID=1.0, store_and_fwd_flag="N", PULocationID=161, DOLocationID=236,
@@ -119,6 +120,7 @@ def test_ledger_state_prefers_closed_event(spark):
 
 
 def test_feed_lines_parse_strictly(spark):
+    # Export lines made up for the test, several deliberately corrupted.
     header = ",".join(TRIP_COLUMNS)
     good = "1,31.01.2024 23:59:59,01.02.2024 00:10:00,1,2.5, 1.0 ,\"Y\",161,236,1,12.5,0.5,0.5,,0,0.3,16.3,2.5,"
     lines = [
