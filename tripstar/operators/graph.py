@@ -9,7 +9,7 @@ every step; the checkpoint also means a lost executor never recomputes earlier i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.session import checkpoint_dir, freeze
@@ -29,21 +29,25 @@ def pagerank(
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     norm = freeze(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")))
-    sources = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
+    sources = freeze(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")))
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     for i in range(max_iter):
-        dangling = ranks.join(sources, "node", "left").filter(F.col("has_out").isNull()).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm")
-        )
         flow = norm.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("rank") * F.col("p")).alias("inflow")
         )
+        # Mass of nodes without out-edges, spread over all nodes; the node table is small
+        # (one row per zone), so a window over all of it is cheap.
+        everyone = Window.partitionBy()
+        dangling = F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))).over(everyone)
         new = (
-            nodes.join(flow, "node", "left")
-            .crossJoin(dangling)
+            ranks.join(sources, "node", "left")
+            .join(flow, "node", "left")
             .select(
                 "node",
-                (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.col("dm") / F.lit(n))).alias("rank"),
+                (
+                    F.lit((1 - damping) / n)
+                    + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.coalesce(dangling, F.lit(0.0)) / F.lit(n))
+                ).alias("rank"),
             )
         )
         new = freeze(new)
