@@ -13,6 +13,7 @@ from tripstar.contracts import AMOUNT_COLUMNS, TRIP_COLUMNS
 from tripstar.functions.text import is_finite
 from tripstar.operators.bounded import bounded_broadcast
 from tripstar.operators.validate import good_rows
+from tripstar.session import freeze
 from tripstar.operators.zones import attach_zone
 from tripstar.plans.sqlparts import VALID_TRIPS_CTE, ZONE_LOOKUP_CTE
 from tripstar.plans.zone_jobs import zone_lookup_of
@@ -154,14 +155,17 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
 def exact_quantiles(values: DataFrame, group: str, value: str, qs: dict[str, float], width: float) -> DataFrame:
     """Nearest-rank quantiles per group: the smallest v with at least q*n values <= v.
 
-    Two levels, so no task ever holds a whole group: values are first counted per
-    (group, bucket of ``width``) - a partial aggregate - and running sums over that table find,
-    for each q, the one bucket holding the q-th value.  Only rows in those buckets are then
-    counted per distinct value and ranked exactly, bucket by bucket.
+    One scan counts rows per (group, value) - a partial aggregate, kept in the checkpoint
+    folder.  Two levels over that table keep any group from sitting whole in one task: counts
+    per (group, bucket of ``width``) with running sums find, for each q, the one bucket holding
+    the q-th value; only the distinct values of those buckets are then ranked exactly.
     """
     v = F.col(value)
-    bucketed = values.filter(v.isNotNull()).withColumn("__b", F.floor(v / F.lit(width)))
-    per_bucket = bucketed.groupBy(group, "__b").agg(F.count(F.lit(1)).alias("__c"))
+    per_value = freeze(
+        values.filter(v.isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("__vc"))
+        .withColumn("__b", F.floor(v / F.lit(width)))
+    )
+    per_bucket = freeze(per_value.groupBy(group, "__b").agg(F.sum("__vc").alias("__c"), F.max(value).alias("__mx")))
     running = Window.partitionBy(group).orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = per_bucket.select(
         group, "__b", "__c", F.sum("__c").over(running).alias("__cum"), F.sum("__c").over(Window.partitionBy(group)).alias("__n")
@@ -176,16 +180,14 @@ def exact_quantiles(values: DataFrame, group: str, value: str, qs: dict[str, flo
                     (F.col("t.__cum") - F.col("t.__c")).alias("__before"), "t.__n")
         )
         targets = t if targets is None else targets.unionByName(t)
-    targets = bounded_broadcast(targets)
-    in_target = _join_null_safe(bucketed, targets.select(group, "__b").distinct(), [group, "__b"], "left_semi")
-    per_value = in_target.groupBy(group, "__b", value).agg(F.count(F.lit(1)).alias("__vc"))
+    targets = bounded_broadcast(freeze(targets))
+    in_target = _join_null_safe(per_value, targets.select(group, "__b").distinct(), [group, "__b"], "left_semi")
     within = Window.partitionBy(group, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = per_value.select(group, "__b", value, F.sum("__vc").over(within).alias("__wc"))
+    ranked = in_target.select(group, "__b", value, F.sum("__vc").over(within).alias("__wc"))
     picked = _join_null_safe(ranked, targets, [group, "__b"]).filter(F.col("__before") + F.col("__wc") >= F.col("__qv") * F.col("__n"))
     answers = picked.groupBy(group).pivot("__q", list(qs)).agg(F.min(value))
-    totals = per_bucket.groupBy(group).agg(F.sum("__c").alias("trips"))
-    highest = values.groupBy(group).agg(F.max(value).alias("__max"))
-    return _join_null_safe(_join_null_safe(totals, answers, [group], "left"), highest, [group], "left")
+    totals = per_bucket.groupBy(group).agg(F.sum("__c").alias("trips"), F.max("__mx").alias("__max"))
+    return _join_null_safe(totals, answers, [group], "left")
 
 
 def trip_duration_quantiles_by_borough(spark: SparkSession, base: str) -> DataFrame:
