@@ -180,3 +180,24 @@ def test_create_once_keeps_first_rows(spark, scratch_dir):
     path = os.path.join(scratch_dir, "dim")
     create_once(spark, spark.createDataFrame([(1,)], "x int"), path)
     assert [r.x for r in create_once(spark, spark.createDataFrame([(2,), (3,)], "x int"), path).collect()] == [1]
+
+
+def test_bootstrap_creates_dimensions_once(spark, scratch_dir):
+    import shutil
+
+    from tripstar.plans.dimension_jobs import bootstrap_dimensions_at
+
+    base = os.path.join(scratch_dir, "tables")
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    os.makedirs(base)
+    for t in ("yellow_trips", "taxi_zones", "code_labels"):
+        shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(base, f"{t}.parquet"))
+    target = os.path.join(scratch_dir, "dims")
+    first = {r.dimension: r.row_count for r in bootstrap_dimensions_at(spark, base, target).collect()}
+    assert first["dim_time"] == 1440 and len(first) == 6
+    spark.read.parquet(os.path.join(base, "taxi_zones.parquet")).limit(3).write.mode("overwrite").parquet(
+        os.path.join(scratch_dir, "zones_small"))
+    os.remove(os.path.join(base, "taxi_zones.parquet"))
+    shutil.copytree(os.path.join(scratch_dir, "zones_small"), os.path.join(base, "taxi_zones.parquet"))
+    second = {r.dimension: r.row_count for r in bootstrap_dimensions_at(spark, base, target).collect()}
+    assert second == first
