@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.contracts import LEDGER_SCHEMA
+from tripstar.sinks.store import read_or_empty
 
 LEDGER_COLUMNS = tuple(LEDGER_SCHEMA.fieldNames())
 
@@ -98,12 +99,7 @@ def close_events(counts: DataFrame, start: datetime, end: datetime, status: str)
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger at ``path``; an absent ledger reads as empty."""
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    except Exception as exc:  # an absent folder
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], LEDGER_SCHEMA)
-        raise
+    return read_or_empty(spark, path, LEDGER_SCHEMA)
 
 
 def append_ledger(events: DataFrame, path: str) -> None:
