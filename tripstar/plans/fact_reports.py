@@ -469,6 +469,12 @@ def heavy_hitter_routes(spark: SparkSession, base: str, share: float = 0.01) ->
     return g.withColumn("__n", total).filter(F.col("est_trips") >= F.lit(share) * F.col("__n")).drop("__n")
 
 
+HEAVY_HITTER_ROUTES_SQL = f"""WITH {CURRENT_FACTS_CTE},
+r AS (SELECT PickupLocationDimensionId AS pickup_zone_id, DropLocationDimensionId AS dropoff_zone_id, count(*) AS est_trips
+      FROM current_facts GROUP BY 1, 2)
+SELECT * FROM r WHERE est_trips >= 0.01 * (SELECT sum(est_trips) FROM r)"""
+
+
 # ---------------------------------------------------------------- zone_flow_rank
 def zone_flow_rank(spark: SparkSession, base: str) -> DataFrame:
     """PageRank of zones in the trip flow network, each route weighted by its trips."""

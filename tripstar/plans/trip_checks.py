@@ -227,3 +227,12 @@ def scan_parquet_declared(spark: SparkSession, base: str) -> DataFrame:
     schema = T.StructType(fields[:19] + [T.StructField("source_file", T.StringType())] + fields[19:])
     df = spark.read.schema(schema).parquet(f"{base}/yellow_trips.parquet")
     return df.select(*[F.trim(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+
+
+SCAN_PARQUET_TRIMMED_SQL = "SELECT " + ", ".join(
+    f"trim({c}) AS {c}" if c in ("store_and_fwd_flag", "source_file") else c for c in list(TRIP_COLUMNS) + ["source_file"]
+) + " FROM yellow_trips"
+
+SCAN_PARQUET_DECLARED_SQL = "SELECT " + ", ".join(
+    f"trim({c}) AS {c}" if c in ("store_and_fwd_flag", "source_file") else c for c in list(TRIP_COLUMNS) + ["source_file"]
+) + ", CAST(NULL AS VARCHAR) AS custom_errors, CAST(NULL AS INTEGER) AS Id FROM yellow_trips"

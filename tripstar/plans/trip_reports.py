@@ -324,3 +324,10 @@ def assign_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
     seed = read_table(spark, base, "fleet_facts").agg(F.coalesce(F.max("Id"), F.lit(0)) + 1).first()[0]
     good = good_rows(read_trips_keyed(spark, table_path(base, "yellow_trips")))
     return number(good, seed, "source_file", [ROW_PATH, ROW_INDEX]).select("source_file", "Id")
+
+
+ASSIGN_SURROGATE_KEYS_SQL = f"""WITH {VALID_TRIPS_CTE},
+n AS (SELECT source_file, count(*) AS n FROM valid_trips GROUP BY 1),
+o AS (SELECT source_file, n, (SELECT coalesce(max(Id), 0) + 1 FROM fleet_facts)
+        + coalesce(sum(n) OVER (ORDER BY source_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS first_id FROM n)
+SELECT source_file, CAST(first_id + unnest(range(n)) AS BIGINT) AS Id FROM o"""
