@@ -37,8 +37,8 @@ def _norm(v):
         return v.isoformat()
     if hasattr(v, "isoformat"):
         return pd.Timestamp(v).isoformat() if not isinstance(v, type(pd.NaT)) else None
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in list(v))
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

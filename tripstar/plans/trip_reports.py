@@ -284,6 +284,18 @@ def fare_model_by_rate_code(spark: SparkSession, base: str, min_rows: int = 10)
     )
 
 
+FARE_MODEL_BY_RATE_CODE_SQL = f"""WITH {VALID_TRIPS_CTE},
+t AS (SELECT CAST(RatecodeID AS BIGINT) AS rate_code, trip_distance AS x1,
+        epoch_us(tpep_dropoff_datetime - tpep_pickup_datetime) / 60000000.0 AS x2, fare_amount AS y FROM valid_trips),
+f AS (SELECT * FROM t WHERE x1 > 0 AND x1 <= 100 AND x2 > 0 AND x2 <= 180 AND NOT isnan(y) AND NOT isinf(y) AND y >= 0 AND y <= 500),
+g AS (SELECT rate_code, count(*) AS rows, avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my, var_pop(x1) AS s11, var_pop(x2) AS s22,
+        covar_pop(x1, x2) AS s12, covar_pop(x1, y) AS s1y, covar_pop(x2, y) AS s2y, var_pop(y) AS syy FROM f GROUP BY 1),
+h AS (SELECT *, s11 * s22 - s12 * s12 AS det FROM g WHERE rows >= 10 AND s11 * s22 > 0 AND s11 * s22 - s12 * s12 > 1e-12 * s11 * s22),
+b AS (SELECT *, (s22 * s1y - s12 * s2y) / det AS per_mile, (s11 * s2y - s12 * s1y) / det AS per_minute FROM h)
+SELECT rate_code, rows, my - per_mile * m1 - per_minute * m2 AS intercept, per_mile, per_minute,
+  CASE WHEN syy > 0 THEN (per_mile * s1y + per_minute * s2y) / syy END AS r2 FROM b"""
+
+
 # ---------------------------------------------------------------- build_date_dimension
 def build_date_dimension_of(valid: DataFrame, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
     """Every calendar day from the first to the last day, both included, with its parts."""
