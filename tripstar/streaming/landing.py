@@ -83,7 +83,11 @@ def run_hourly_pickups(
     spark: SparkSession, landing: str, out: str, checkpoint: str, lateness: str = "2 hours", available_now: bool = True
 ) -> None:
     """Hourly pickups per zone by event time; a window closes once the watermark - the latest
-    pickup seen minus ``lateness`` - passes its end, and later rows for it are dropped."""
+    pickup seen minus ``lateness`` - passes its end, and later rows for it are dropped.
+
+    As everywhere in Structured Streaming, a row is judged late against the watermark of the
+    previous micro-batch, and windows are closed with the current one.
+    """
     s = landing_stream(spark, landing).withColumn("pickup_ts", F.col("tpep_pickup_datetime").cast("timestamp"))
     s = s.filter(F.col("pickup_ts").isNotNull()).withWatermark("pickup_ts", lateness)
     agg = s.groupBy(F.window("pickup_ts", "1 hour").alias("w"), F.col("PULocationID").alias("pickup_zone_id")).agg(
