@@ -18,7 +18,7 @@ from tripstar.operators.zones import attach_zone
 from tripstar.plans.sqlparts import VALID_TRIPS_CTE, ZONE_LOOKUP_CTE
 from tripstar.plans.zone_jobs import zone_lookup_of
 from tripstar.operators.keys import assign_surrogate_keys as number
-from tripstar.sources.tables import ROW_INDEX, ROW_PATH, read_table, read_trips_keyed, table_path
+from tripstar.sources.tables import ROW_INDEX, ROW_PATH, read_table, read_trips_keyed, spread, table_path
 
 
 def valid_trips(spark: SparkSession, base: str) -> DataFrame:
@@ -334,7 +334,7 @@ def assign_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
     """Fact ids for the valid trips: continuing after the stored ids, one range per file in
     file-name order, independent of partitioning (see ``tripstar.operators.keys``)."""
     seed = read_table(spark, base, "fleet_facts").agg(F.coalesce(F.max("Id"), F.lit(0)) + 1).first()[0]
-    good = good_rows(read_trips_keyed(spark, table_path(base, "yellow_trips")))
+    good = good_rows(spread(read_trips_keyed(spark, table_path(base, "yellow_trips"))))
     return number(good, seed, "source_file", [ROW_PATH, ROW_INDEX]).select("source_file", "Id")
 
 
