@@ -105,11 +105,15 @@ def hourly_pickups_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- landing load
-def run_landing_load(spark: SparkSession, landing: str, wh, checkpoint: str, available_now: bool = True) -> None:
+def run_landing_load(
+    spark: SparkSession, landing: str, wh, checkpoint: str, available_now: bool = True, files_per_batch: int = 64
+) -> None:
     """Each arriving file is loaded as one audited batch (see ``tripstar.plans.loads``).
 
-    The ledger makes replays harmless: a file whose latest attempt is ``success`` is skipped,
-    so a micro-batch replayed after a crash loads nothing twice.
+    A micro-batch may carry up to ``files_per_batch`` files; each still gets its own batch
+    number and id range, in file-name order.  The ledger makes replays harmless: a file whose
+    latest attempt is ``success`` is skipped, so a micro-batch replayed after a crash loads
+    nothing twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -118,4 +122,4 @@ def run_landing_load(spark: SparkSession, landing: str, wh, checkpoint: str, ava
         finally:
             batch.unpersist()
 
-    _run(landing_stream(spark, landing, with_position=True).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+    _run(landing_stream(spark, landing, files_per_batch, with_position=True).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
