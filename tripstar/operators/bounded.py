@@ -1,20 +1,42 @@
 """Broadcast a small side only after its size has been checked.
 
-Dimension-like tables (zones, codes, kept batches, per-file offsets) are small, but their size
-comes from the data.  ``bounded_broadcast`` counts the rows first and hints a broadcast only
-below the limit; above it the join stays a shuffle join chosen by Spark (and AQE may still
-convert it at run time from measured sizes).
+Dimension-like tables (zones, codes, kept batches, per-file plans) are small, but their size
+comes from the data.  ``bounded_broadcast`` counts the rows first - at most one more than the
+limit - and hints a broadcast only when the estimated size (rows times an estimated per-row
+size) stays under the byte limit; above it the join stays a shuffle join chosen by Spark, which
+AQE may still convert at run time from measured sizes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
+def _field_bytes(t: T.DataType) -> int:
+    if isinstance(t, (T.StringType, T.BinaryType)):
+        return 32
+    if isinstance(t, T.DecimalType):
+        return 16
+    if isinstance(t, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(t, T.StructType):
+        return sum(_field_bytes(f.dataType) for f in t.fields)
+    if isinstance(t, (T.ArrayType, T.MapType)):
+        return 64
+    return 8
+
+
+def row_bytes(df: DataFrame) -> int:
+    """Estimated bytes per row from the schema: 8 per number or time, 32 per string."""
+    return sum(_field_bytes(f.dataType) for f in df.schema.fields) + 16
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Return ``df`` with a broadcast hint when its estimated size is at most ``max_bytes``."""
+    max_rows = max_bytes // row_bytes(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
