@@ -19,7 +19,7 @@ from tripstar.contracts import AMOUNT_TO_FACT, CODE_TO_FACT, FACT_COLUMNS, MONEY
 from tripstar.functions.timekeys import date_key, minute_key
 from tripstar.operators.bounded import bounded_broadcast
 from tripstar.operators.ledger import kept_batches, ledger_state
-from tripstar.operators.validate import error_column, field_code, join_codes
+from tripstar.operators.validate import field_code, join_codes
 
 
 def oversize_code(name: str) -> Column:
@@ -96,7 +96,3 @@ def current_facts(facts: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     kept = bounded_broadcast(kept_batches(ledger_state(ledger)).select(F.col("BatchId").alias("__kept")))
     return facts.join(kept, facts["BatchNo"] == kept["__kept"], "left_semi")
-
-
-def validated_good(df: DataFrame) -> DataFrame:
-    return df.filter(error_column(df.schema).isNull())

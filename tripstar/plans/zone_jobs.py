@@ -76,8 +76,4 @@ def load_zone_dimension_at(spark: SparkSession, zones: DataFrame, target: str) -
     return create_once(spark, zone_dimension_rows(zones), target)
 
 
-def load_zone_dimension_of(zones: DataFrame) -> DataFrame:
-    return zone_dimension_rows(zones)
-
-
 LOAD_ZONE_DIMENSION_SQL = f"WITH {ZONE_LOOKUP_CTE} SELECT LocationID, Borough, Zone, service_zone FROM zone_dim"
