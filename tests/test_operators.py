@@ -201,3 +201,12 @@ def test_bootstrap_creates_dimensions_once(spark, scratch_dir):
     shutil.copytree(os.path.join(scratch_dir, "zones_small"), os.path.join(base, "taxi_zones.parquet"))
     second = {r.dimension: r.row_count for r in bootstrap_dimensions_at(spark, base, target).collect()}
     assert second == first
+
+
+def test_load_with_supplied_seed(spark, scratch_dir):
+    from tripstar.plans.loads import Warehouse, load_files
+
+    wh = Warehouse(os.path.join(scratch_dir, "facts"), os.path.join(scratch_dir, "ledger"), os.path.join(scratch_dir, "log"))
+    df = trips(spark, {"source_file": "f1"}, {"source_file": "f1"}).withColumn("k", F.monotonically_increasing_id())
+    got = sorted(r.Id for r in load_files(spark, df, wh, order_cols=("k",), seed=500).appended.collect())
+    assert got == [500, 501]
