@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.llm.shingles import BLANKS, ascii_lower
 from tripstar.llm.storage import stored
 
-BLANKS = "\t\n\x0b\x0c\r "
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
 
 def line_key(line: Column) -> Column:
     """The line without ASCII blanks at its ends and with A-Z in lower case."""
-    bare = F.btrim(line, F.lit(BLANKS))
-    # For pure ASCII both forms agree, and lower() is much the faster one.
-    return F.when(F.octet_length(bare) == F.length(bare), F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
+    return ascii_lower(F.btrim(line, F.lit(BLANKS)))
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10, min_docs: int = 2) -> DataFrame:

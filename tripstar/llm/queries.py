@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.llm.bpe import encode_texts
+from tripstar.llm.decontamination import find_contained
 from tripstar.llm.exact_dedup import exact_duplicates
 from tripstar.llm.line_dedup import dedup_lines
 from tripstar.llm.secret_scan import scan_secrets, spans_text
+from tripstar.llm.simhash import near_duplicates
 from tripstar.sources.tables import read_table
 
 
@@ -35,3 +40,28 @@ def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(spans_text(known), 256).alias("base_sha256"),
         spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the share of the item they hold."""
+    return find_contained(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near copies it belongs to."""
+    found = near_duplicates(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_streams(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests.
+
+    The tokenizer file is ``word_bpe_49k.json`` in the folder named by TOKENIZER_DIR.
+    """
+    found = encode_texts(read_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
