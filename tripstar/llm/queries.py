@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.llm.bpe import encode_texts
 from tripstar.llm.decontamination import find_contained
 from tripstar.llm.exact_dedup import exact_duplicates
+from tripstar.llm.language_id import identify, train_on
 from tripstar.llm.line_dedup import dedup_lines
 from tripstar.llm.secret_scan import scan_secrets, spans_text
 from tripstar.llm.simhash import near_duplicates
+from tripstar.llm.substring_dedup import drop_repeated_bytes, drop_repeated_words
 from tripstar.sources.tables import read_table
 
 
@@ -65,3 +67,26 @@ def token_streams(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the labels of four fifths of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = identify(docs, train_on(docs.filter(~_held_out())))
+    return found.select("doc_id", _held_out().alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cut strings of 400 bytes that occur twice anywhere out of the documents."""
+    out = drop_repeated_bytes(read_table(spark, sf_dir, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cut passages of 50 words that an earlier document has out of the later ones."""
+    out = drop_repeated_words(read_table(spark, sf_dir, "documents"))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
