@@ -93,24 +93,26 @@ class Windows:
             anchor = (low - (least[start] & low)).astype("i8")
             yield base, [anchor, start, n, least[start] >> np.uint64(POSITION_BITS), part.hashes(start, start + n + self.size - 1)]
 
-    def finer(self, piece: bytes, anchor: int, start: int, n: int, width: int) -> list[np.ndarray]:
-        """A stretch, given its text, cut by distance to the anchor; same columns."""
-        units = self.units(piece)
-        windows = np.arange(n)
-        far = (anchor - start - windows) // width
-        first = np.flatnonzero(np.append(True, far[1:] != far[:-1]))
-        count = np.diff(first, append=n)
+    def finer(self, pieces: list[bytes], anchor: np.ndarray, start: np.ndarray, n: np.ndarray, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Stretches, given their texts, cut by distance to the anchor: the row of each, and the columns as above."""
+        units = self.units(b"".join(pieces))
+        size = n + self.size - 1
+        row = np.repeat(np.arange(len(n)), n)
+        window = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+        far = ((anchor - start)[row] - window) // width
+        first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(far, prepend=-1) != 0))
+        count, row, far, window = np.diff(first, append=len(row)), row[first], far[first], window[first]
+        place = (np.cumsum(size) - size)[row]
         # The core is what all windows at this distance share, whether or not all are in the stretch.
-        core = anchor - start - far[first] * width
-        key = units.hashes(core, core - width + 1 + self.size) + far[first].astype("u8") * np.uint64(0x9E3779B97F4A7C15)
-        return [np.full(len(first), anchor), first + start, count, key, units.hashes(first, first + count + self.size - 1)]
+        core = place + (anchor - start)[row] - far * width
+        key = units.hashes(core, core - width + 1 + self.size) + far.astype("u8") * np.uint64(0x9E3779B97F4A7C15)
+        whole = units.hashes(place + window, place + window + count + self.size - 1)
+        return row, [anchor[row], start[row] + window, count, key, whole]
 
 
-def _batch(ids: list, bases: list, columns: list[list[np.ndarray]]) -> pa.RecordBatch:
-    sizes = [len(c[0]) for c in columns]
-    joined = [np.concatenate(c) if c else np.zeros(0, "i8") for c in (zip(*columns) if columns else [[]] * 5)]
-    kinds = ["i4", "i4", "i4", "u8", "u8"]
-    arrays = [np.repeat(np.array(ids, "i8"), sizes), np.repeat(np.array(bases, "i8"), sizes), *(c.astype(k) for c, k in zip(joined, kinds))]
+def _batch(ids: np.ndarray, bases: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    kinds = ["i8", "i8", "i4", "i4", "i4", "u8", "u8"]
+    arrays = [np.asarray(c).astype(k) for c, k in zip([ids, bases, *columns], kinds)]
     names = ["doc_id", "base", "anchor", "start", "n", "key", "whole"]
     return pa.RecordBatch.from_arrays([pa.array(a.view("i8") if a.dtype == "u8" else a) for a in arrays], names=names)
 
@@ -129,7 +131,9 @@ def repeated(texts: DataFrame, windows: Windows, earlier: bool) -> DataFrame:
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
                     for base, found in windows.stretches((text.as_py() or "").encode()):
                         ids.append(doc_id), bases.append(base), columns.append(found)
-                yield _batch(ids, bases, columns)
+                if columns:
+                    sizes = [len(c[0]) for c in columns]
+                    yield _batch(np.repeat(ids, sizes), np.repeat(bases, sizes), [np.concatenate(c) for c in zip(*columns)])
 
     found, left = _compared(stored(texts.mapInArrow(coarse, STRETCH), "stretches"), earlier)
     wanted = left.groupBy("doc_id").agg(F.collect_list(F.struct("base", "anchor", "start", "n")).alias("wanted"))
@@ -149,10 +153,11 @@ def repeated(texts: DataFrame, windows: Windows, earlier: bool) -> DataFrame:
 
         def fine(batches: Iterator[pa.RecordBatch], width: int = width) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = batch.to_pylist()
-                for at in range(0, len(rows), 2000):
-                    part = rows[at : at + 2000]
-                    yield _batch([r["doc_id"] for r in part], [r["base"] for r in part], [windows.finer(r["piece"], r["anchor"], r["start"], r["n"], width) for r in part])
+                for at in range(0, len(batch), 2000):
+                    part = batch.slice(at, 2000)
+                    ids, bases, anchor, start, n = (part.column(c).to_numpy().astype("i8") for c in ("doc_id", "base", "anchor", "start", "n"))
+                    row, columns = windows.finer(part.column("piece").to_pylist(), anchor, start, n, width)
+                    yield _batch(ids[row], bases[row], columns)
 
         found, left = _compared(stored(pieces.mapInArrow(fine, STRETCH), "finer-stretches"), earlier)
         every.append(found)
@@ -183,10 +188,10 @@ def _compared(rows: DataFrame, earlier: bool) -> tuple[DataFrame, DataFrame]:
 
     Of equal stretches only those of the first document are looked at again, on behalf of all.
     """
-    texts = stored(rows.groupBy("key", "whole").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "stretch-texts")
-    kinds = texts.groupBy("key").agg((F.count("*") > 1).alias("unlike"), F.sum("copies").alias("uses")).filter("uses > 1").drop("uses")
-    judged = stored(texts.join(kinds, "key"), "shared-stretches")
-    placed = rows.join(judged, ["key", "whole"])
+    uses = rows.groupBy("key").agg(F.count("*").alias("uses"), (F.min("whole") != F.max("whole")).alias("unlike"))
+    shared = stored(rows.join(stored(uses.filter("uses > 1").drop("uses"), "shared-keys"), "key"), "shared-stretches")
+    texts = stored(shared.groupBy("key", "whole").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "stretch-texts")
+    placed = shared.join(texts, ["key", "whole"])
     again = F.col("doc_id") > F.col("first_id") if earlier else F.col("copies") > 1
     out = stored(placed.select("doc_id", "base", "anchor", "start", "n", again.alias("again"), ((F.col("doc_id") == F.col("first_id")) & F.col("unlike")).alias("closer")).filter("again or closer"), "judged-stretches")
     return out.filter("again").select("doc_id", (F.col("base") + F.col("start")).alias("start"), "n"), out.filter("closer").drop("again", "closer")
