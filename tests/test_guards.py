@@ -1,7 +1,6 @@
-"""Scale guards: broadcasts only under a byte bound; spreading only under-partitioned inputs."""
+"""Scale guards: broadcasts only under a byte bound."""
 
 from tripstar.operators.bounded import bounded_broadcast, row_bytes
-from tripstar.sources.tables import spread
 
 
 def hinted(df) -> bool:
@@ -13,11 +12,3 @@ def test_broadcast_only_under_the_bound(spark):
     assert row_bytes(df) == 8 + 32 + 16
     assert hinted(bounded_broadcast(df))
     assert not hinted(bounded_broadcast(df, max_bytes=100 * row_bytes(df)))
-
-
-def test_spread_only_when_fewer_partitions_than_cores(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(0, 100, numPartitions=cores * 2)
-    assert spread(many).rdd.getNumPartitions() == cores * 2

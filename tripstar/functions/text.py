@@ -56,7 +56,7 @@ def dotted_datetime_to_ntz(c: Column | str) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(s, DOTTED_DATETIME, i).try_cast("int")
 
-    ok = s.rlike(DOTTED_DATETIME)
+    ok = s.rlike(DOTTED_DATETIME) & (part(6) < 60)  # second 60 would roll over into the next minute
     return F.when(
         ok,
         F.try_make_timestamp_ntz(

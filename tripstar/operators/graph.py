@@ -58,4 +58,4 @@ def pagerank(
             if delta is not None and delta < tol:
                 return new
         ranks = new
-    return ranks
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps; allow more steps or lower the damping")

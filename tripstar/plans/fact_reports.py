@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripstar.functions.money import mean_of_cents
 from tripstar.operators.bounded import bounded_broadcast
 from tripstar.operators.dimensions import label_table
 from tripstar.operators.facts import current_facts
@@ -59,7 +60,7 @@ def daily_zone_pickups_of(facts: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("trips"),
         _money("TotalAmount").alias("revenue"),
-        F.round(F.avg("FareAmount"), 2).cast("decimal(12,2)").alias("avg_fare"),
+        mean_of_cents(F.sum("FareAmount"), F.count("FareAmount")).alias("avg_fare"),
     )
 
 

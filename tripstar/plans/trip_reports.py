@@ -6,7 +6,7 @@ zones never concentrate in one shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstar.contracts import AMOUNT_COLUMNS, TRIP_COLUMNS
@@ -18,7 +18,7 @@ from tripstar.operators.zones import attach_zone
 from tripstar.plans.sqlparts import VALID_TRIPS_CTE, ZONE_LOOKUP_CTE
 from tripstar.plans.zone_jobs import zone_lookup_of
 from tripstar.operators.keys import assign_surrogate_keys as number
-from tripstar.sources.tables import ROW_INDEX, ROW_PATH, read_table, read_trips_keyed, spread, table_path
+from tripstar.sources.tables import ROW_INDEX, ROW_PATH, read_table, read_trips_keyed, table_path
 
 
 def valid_trips(spark: SparkSession, base: str) -> DataFrame:
@@ -191,14 +191,16 @@ def exact_quantiles(values: DataFrame, group: str, value: str, qs: dict[str, flo
     return _join_null_safe(totals, answers, [group], "left")
 
 
+def trip_minutes() -> Column:
+    """Minutes from pickup to drop-off by the wall clock, whatever the session's time zone."""
+    return F.timestamp_diff("MICROSECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")) / F.lit(60_000_000.0)
+
+
 def trip_duration_quantiles_by_borough(spark: SparkSession, base: str) -> DataFrame:
     """Exact median and 90th percentile trip minutes per pickup borough."""
     df = valid_trips(spark, base).filter(F.col("tpep_dropoff_datetime") >= F.col("tpep_pickup_datetime"))
     df = attach_zone(df, zone_lookup_of(spark, base), "PULocationID", "pu_", names=("Borough",), out_names={"Borough": "borough"})
-    secs = F.unix_micros(F.col("tpep_dropoff_datetime").cast("timestamp")) - F.unix_micros(
-        F.col("tpep_pickup_datetime").cast("timestamp")
-    )
-    dur = df.select(F.col("pu_borough").alias("borough"), (secs / F.lit(60_000_000.0)).alias("duration"))
+    dur = df.select(F.col("pu_borough").alias("borough"), trip_minutes().alias("duration"))
     q = exact_quantiles(dur, "borough", "duration", {"p50": 0.5, "p90": 0.9}, width=1.0 / 60)
     return q.select("borough", F.col("trips").cast("bigint"), "p50", "p90", F.col("__max").alias("max_minutes"))
 
@@ -247,14 +249,10 @@ def fare_model_by_rate_code(spark: SparkSession, base: str, min_rows: int = 10)
     one-pass algorithms; the 2x2 normal equations are then solved in closed form per group.
     """
     df = valid_trips(spark, base)
-    minutes = (
-        F.unix_micros(F.col("tpep_dropoff_datetime").cast("timestamp"))
-        - F.unix_micros(F.col("tpep_pickup_datetime").cast("timestamp"))
-    ) / F.lit(60_000_000.0)
     df = df.select(
         F.col("RatecodeID").cast("bigint").alias("rate_code"),
         F.col("trip_distance").alias("x1"),
-        minutes.alias("x2"),
+        trip_minutes().alias("x2"),
         F.col("fare_amount").alias("y"),
     )
     df = df.filter(
@@ -334,7 +332,7 @@ def assign_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
     """Fact ids for the valid trips: continuing after the stored ids, one range per file in
     file-name order, independent of partitioning (see ``tripstar.operators.keys``)."""
     seed = read_table(spark, base, "fleet_facts").agg(F.coalesce(F.max("Id"), F.lit(0)) + 1).first()[0]
-    good = good_rows(spread(read_trips_keyed(spark, table_path(base, "yellow_trips"))))
+    good = good_rows(read_trips_keyed(spark, table_path(base, "yellow_trips")))
     return number(good, seed, "source_file", [ROW_PATH, ROW_INDEX]).select("source_file", "Id")
 
 

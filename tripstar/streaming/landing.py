@@ -68,7 +68,11 @@ def zone_counts_result(spark: SparkSession, out: str) -> DataFrame:
 def run_dedupe(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True) -> None:
     """Keep the first delivery of each trip (all 19 values equal); trips are remembered in the
     state store without time limit, and kept rows go to a file sink."""
-    s = landing_stream(spark, landing).dropDuplicates(list(TRIP_COLUMNS))
+    s = landing_stream(spark, landing)
+    # 0.0 and -0.0 are the same amount; adding zero gives both one form for the comparison.
+    doubles = {f.name for f in s.schema if f.dataType == T.DoubleType()}
+    same = F.struct(*[(F.col(c) + F.lit(0.0) if c in doubles else F.col(c)).alias(c) for c in TRIP_COLUMNS])
+    s = s.withColumn("__same", same).dropDuplicates(["__same"]).drop("__same")
     w = s.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode("append")
     _run(w, available_now)
 
