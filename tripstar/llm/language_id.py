@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 2000  # labelled documents the weights are learned from, at most
+SAMPLE_ROWS = 1000  # labelled documents the weights are learned from, at most
 TABLE_BITS = 18
 SEQUENCE_WORDS = 48
 SEQUENCES = 6000
