@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("yellow_trips", "trip_feed_lines", "taxi_zones", "code_labels", "load_batches", "fleet_facts")
+TABLES = ("yellow_trips", "trip_feed_lines", "taxi_zones", "code_labels", "load_batches", "fleet_facts", "green_trips", "fhv_trips", "fhvhv_trips")
 
 
 def duck(base: str, sql: str) -> pd.DataFrame:

@@ -14,11 +14,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tripstar.plans import delivery_reports, fact_reports, ledger_reports, trip_checks, trip_reports
-from tripstar.plans.loads import Warehouse, load_files
+from tripstar.plans import delivery_reports, demand_reports, fact_reports, ledger_reports, trip_checks, trip_reports
+from tripstar.plans.loads import Warehouse, load_files, load_folder
 from tripstar.sources.tables import read_trips_keyed
 
-REPORT_MODULES = (fact_reports, trip_reports, trip_checks, ledger_reports, delivery_reports)
+REPORT_MODULES = (fact_reports, trip_reports, trip_checks, ledger_reports, delivery_reports, demand_reports)
 
 
 def find_report(name: str):
@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--facts", required=True)
     load.add_argument("--ledger", required=True)
     load.add_argument("--error-log", required=True)
+    load.add_argument("--as-delivered", action="store_true", help="the landing path is a folder of files that don't hold their own names")
     report = sub.add_parser("report", help="write one report as Parquet")
     report.add_argument("name")
     report.add_argument("--tables", required=True, help="folder holding the <table>.parquet inputs")
@@ -44,7 +45,11 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tripstar-{args.command}").getOrCreate()
-    if args.command == "load":
+    if args.command == "load" and args.as_delivered:
+        rows = load_folder(spark, args.landing, Warehouse(args.facts, args.ledger, args.error_log))
+        for row in rows.groupBy("BatchNo").count().orderBy("BatchNo").collect():
+            print(f"batch {row.BatchNo}\tgood {row['count']}")
+    elif args.command == "load":
         result = load_files(spark, read_trips_keyed(spark, args.landing), Warehouse(args.facts, args.ledger, args.error_log))
         for row in result.counts.orderBy("FileName").collect():
             print(f"{row.FileName}\tbatch {row.BatchId}\tgood {row.good}\tbad {row.bad}")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+@contextmanager
+def without_inferred_filters(spark: SparkSession) -> Iterator[None]:
+    """Run jobs without filters inferred from other expressions.
+
+    Spark restates every known condition for each renamed column.  The check for row errors uses
+    most columns of a trip, and facts rename them all: planning then takes minutes.
+    """
+    setting = "spark.sql.constraintPropagation.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def freeze(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder, cutting its lineage.
 

@@ -31,6 +31,17 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
+def replace_table(spark: SparkSession, table: str, rows: DataFrame, location: str) -> None:
+    """Replace the rows of the catalogue table ``table`` by ``rows``, written to the new folder ``location``.
+
+    The table switches to the new folder in one step once all rows are written, so readers see the
+    old rows or the new ones.  ``rows`` may read the table itself; its old files are left in place.
+    """
+    rows.write.mode("errorifexists").parquet(location)
+    spark.catalog.refreshTable(table)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+
+
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     w = df.write.mode("append")
     if partition_by:

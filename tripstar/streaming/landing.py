@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,8 @@ def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1, w
         .option("latestFirst", "false")
         .parquet(folder)
     )
+    # Files as delivered don't hold their own name.
+    s = s.withColumn("source_file", F.coalesce("source_file", F.col("_metadata.file_name")))
     if with_position:
         s = s.select("*", F.col("_metadata.file_path").alias(ROW_PATH), F.col("_metadata.row_index").alias(ROW_INDEX))
     return s
@@ -83,6 +85,20 @@ def dedupe_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- hourly pickups with a watermark
+EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def after_file_month() -> Column:
+    """Whether a pickup lies after the month its file is for; false if the name has no month."""
+    month = F.try_to_date(F.concat(F.regexp_extract("source_file", "tripdata_([0-9]{4}-[0-9]{2})", 1), F.lit("-01")), "yyyy-MM-dd")
+    return F.coalesce(F.to_date("tpep_pickup_datetime") >= F.add_months(month, 1), F.lit(False))
+
+
+def implausible_pickups(trips: DataFrame) -> DataFrame:
+    """The trips that the hourly counts leave out because of their pickup time."""
+    return trips.filter(F.col("tpep_pickup_datetime").isNull() | after_file_month())
+
+
 def run_hourly_pickups(
     spark: SparkSession, landing: str, out: str, checkpoint: str, lateness: str = "2 hours", available_now: bool = True
 ) -> None:
@@ -91,15 +107,20 @@ def run_hourly_pickups(
 
     As everywhere in Structured Streaming, a row is judged late against the watermark of the
     previous micro-batch, and windows are closed with the current one.
+
+    A file holds the trips of the month in its name and of earlier ones.  Pickups after that month
+    come from a wrong clock: one of them would close all windows for good, so they are left out.
+    ``implausible_pickups`` lists them.
     """
-    s = landing_stream(spark, landing).withColumn("pickup_ts", F.col("tpep_pickup_datetime").cast("timestamp"))
-    s = s.filter(F.col("pickup_ts").isNotNull()).withWatermark("pickup_ts", lateness)
+    s = landing_stream(spark, landing).filter(F.col("tpep_pickup_datetime").isNotNull() & ~after_file_month())
+    # Watermarks need instants; wall-clock times are read as UTC, whatever the session's zone.
+    s = s.withColumn("pickup_ts", F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, tpep_pickup_datetime)")))
+    s = s.withWatermark("pickup_ts", lateness)
     agg = s.groupBy(F.window("pickup_ts", "1 hour").alias("w"), F.col("PULocationID").alias("pickup_zone_id")).agg(
         F.count(F.lit(1)).alias("trips")
     )
-    out_df = agg.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pickup_zone_id", "trips"
-    )
+    wall_clock = lambda c: F.expr(f"timestampadd(MICROSECOND, unix_micros({c}), {EPOCH})")
+    out_df = agg.select(wall_clock("w.start").alias("window_start"), wall_clock("w.end").alias("window_end"), "pickup_zone_id", "trips")
     w = out_df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode("append")
     _run(w, available_now)
 
