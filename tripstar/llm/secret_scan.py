@@ -10,6 +10,8 @@ control within classes of equal encoding and similar length.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -25,12 +27,23 @@ HEX = "[0-9a-f]{32,}"
 TOKEN = "[A-Za-z0-9+/_-]{24,}"
 PATTERNS = {"assign": ASSIGNMENT, "access": ACCESS_KEY, "hex": HEX, "random": TOKEN}
 
-# By encoding: its characters in order; how many are lower case, upper case and other.
+# By encoding: the strings taken for it, first match first, and its characters in order.  Letters
+# alone count as letters with digits, which tells long words from keys.
 ENCODINGS = {
-    "hex": ("0123456789abcdef", 6, 0, 10),
-    "base32": ("234567ABCDEFGHIJKLMNOPQRSTUVWXYZ", 0, 26, 6),
-    "base64": ("+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz", 26, 26, 14),
+    "hex": ("[0-9a-f]+", digits + "abcdef"),
+    "upper_hex": ("[0-9A-F]+", digits + "ABCDEF"),
+    "grouped_hex": ("[0-9a-f]{4,}(-[0-9a-f]{4,})+|[0-9A-F]{4,}(-[0-9A-F]{4,})+", digits + "abcdef"),
+    "base32": ("[A-Z2-7]+", "234567" + ascii_uppercase),
+    "lower_base32": ("[a-z]*[2-7][a-z2-7]*", "234567" + ascii_lowercase),
+    "upper": ("[A-Z0-9]+", digits + ascii_uppercase),
+    "lower": ("[a-z0-9]+", digits + ascii_lowercase),
+    "base62": ("[A-Za-z0-9]+", digits + ascii_uppercase + ascii_lowercase),
+    "base64": ("[A-Za-z0-9+/]+", "+/" + digits + ascii_uppercase + ascii_lowercase),
+    "base64url": ("[A-Za-z0-9_-]+", "-" + digits + ascii_uppercase + "_" + ascii_lowercase),
+    "mixed": (".*", "+-/" + digits + ascii_uppercase + "_" + ascii_lowercase),
 }
+# A UUID's version and variant are no random characters.
+UUID = "^(.{8}-.{4}-)[1-8](.{3}-)[89ab](.{3}-.{12})$"
 FALSE_DISCOVERY_RATE = 0.01
 BINS_PER_UNIT, LAST_BIN = 4, 400  # p-values are counted by their logarithm, a quarter of a unit to a bin
 
@@ -63,16 +76,21 @@ def randomness(tokens: DataFrame) -> DataFrame:
     number: chi-squared for the shares of lower case, upper case and other characters; runs above
     and below the middle of the alphabet; and the correlation of neighbouring characters.
     """
-    encoding = F.when(F.col("value").rlike("^[0-9a-f]+$"), "hex").when(F.col("value").rlike("^[A-Z2-7]+$"), "base32").otherwise("base64")
-    traits = F.create_map(*[x for name, (chars, *shares) in ENCODINGS.items() for x in (F.lit(name), F.struct(F.lit(chars).alias("chars"), *[F.lit(s / len(chars)).alias(k) for k, s in zip(("lower", "upper", "other"), shares)]))])
-    n, k = F.length("value").cast("double"), F.length("e.chars").cast("double")
-    codes = F.transform(F.split("value", ""), lambda c: (F.instr(F.col("e.chars"), c) - (k + 1) / 2))
+    encoding = reduce(lambda rest, name: F.when(F.col("value").rlike(f"^({ENCODINGS[name][0]})$"), name).otherwise(rest), reversed(ENCODINGS), F.lit(None))
+    share = lambda chars, kind: F.lit(sum(c in kind for c in chars) / len(chars))
+    traits = F.create_map(*[
+        x for name, (_, chars) in ENCODINGS.items()
+        for x in (F.lit(name), F.struct(F.lit(chars).alias("chars"), share(chars, ascii_lowercase).alias("lower"), share(chars, ascii_uppercase).alias("upper")))
+    ])
+    ungrouped = F.regexp_replace(F.regexp_replace(F.lower("value"), UUID, "$1$2$3"), "-", "")
+    n, k = F.length("coded").cast("double"), F.length("e.chars").cast("double")
+    codes = F.transform(F.split("coded", ""), lambda c: (F.instr(F.col("e.chars"), c) - (k + 1) / 2))
     neighbours = F.zip_with(F.slice("codes", 1, F.size("codes") - 1), F.slice("codes", 2, F.size("codes")), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
     total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda acc, x: acc + x)
 
-    lower, upper = F.length(F.regexp_replace("value", "[^a-z]", "")), F.length(F.regexp_replace("value", "[^A-Z]", ""))
+    lower, upper = F.length(F.regexp_replace("coded", "[^a-z]", "")), F.length(F.regexp_replace("coded", "[^A-Z]", ""))
     deviation = lambda seen, share: F.when(share > 0, F.pow(seen - n * share, F.lit(2)) / (n * share)).otherwise(0.0)
-    chi = deviation(lower, F.col("e.lower")) + deviation(upper, F.col("e.upper")) + deviation(n - lower - upper, F.col("e.other"))
+    chi = deviation(lower, F.col("e.lower")) + deviation(upper, F.col("e.upper")) + deviation(n - lower - upper, 1 - F.col("e.lower") - F.col("e.upper"))
     changes = total(F.transform("pairs", lambda p: F.when((p["a"] > 0) != (p["b"] > 0), 1.0).otherwise(0.0)))
     runs = F.abs(changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
     serial = F.abs(total(F.transform("pairs", lambda p: p["a"] * p["b"]))) / (F.sqrt(n - 1) * (k * k - 1) / 12)
@@ -80,12 +98,13 @@ def randomness(tokens: DataFrame) -> DataFrame:
     tested = (
         tokens.withColumn("encoding", encoding)
         .withColumn("e", F.element_at(traits, F.col("encoding")))
+        .withColumn("coded", F.when(F.col("encoding") == "grouped_hex", ungrouped).otherwise(F.col("value")))
         .withColumn("codes", codes)
         .withColumn("pairs", neighbours)
-        .withColumn("chi_p", F.when(F.col("encoding") == "base64", F.exp(-chi / 2)).otherwise(2 * _upper_tail(F.sqrt(chi))))
+        .withColumn("chi_p", F.when((F.col("e.lower") > 0) & (F.col("e.upper") > 0), F.exp(-chi / 2)).otherwise(2 * _upper_tail(F.sqrt(chi))))
         .withColumn("p", F.least(F.lit(1.0), 3 * F.least("chi_p", 2 * _upper_tail(runs), 2 * _upper_tail(serial))))
     )
-    return tested.drop("e", "codes", "pairs", "chi_p")
+    return tested.drop("e", "coded", "codes", "pairs", "chi_p")
 
 
 def random_tokens(tokens: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
