@@ -69,11 +69,35 @@ def _upper_tail(z: Column) -> Column:
     return F.exp(-z * z / 2) * 2 / (math.sqrt(2 * math.pi) * (z + F.sqrt(z * z + 8 / math.pi)))
 
 
+def _evenness(codes: Column, n: Column, k: Column) -> Column:
+    """Chance that ``n`` random characters of ``k`` kinds are spread at least as unevenly as ``codes``.
+
+    Chi-squared over the counts of all ``k`` characters grows with the number of pairs of equal
+    characters.  As a character is expected less than once in a short string, the usual tail is far
+    off; here a gamma distribution has the exact mean, variance and skewness of that number.
+    """
+    start = F.struct(F.lit(None).cast("double").alias("last"), F.lit(0.0).alias("run"), F.lit(0.0).alias("pairs"))
+
+    def count(seen: Column, code: Column) -> Column:
+        run = F.when(seen["last"] == code, seen["run"] + 1).otherwise(0.0)
+        return F.struct(code.alias("last"), run.alias("run"), (seen["pairs"] + run).alias("pairs"))
+
+    pairs = F.aggregate(F.sort_array(codes), start, count, lambda seen: seen["pairs"])
+    mean = n * (n - 1) / 2 / k
+    variance = mean * (1 - 1 / k)
+    third = variance * (1 - 2 / k) + n * (n - 1) * (n - 2) / (k * k) * (1 - 1 / k)
+    shape = 4 * F.pow(variance, F.lit(3)) / (third * third)
+    # The cube root of a gamma variable is close to normal; half a pair makes up for whole numbers.
+    root = F.cbrt(1 + (pairs - 0.5 - mean) / F.sqrt(variance * shape))
+    return _upper_tail(F.greatest(F.lit(0.0), (root - 1 + 1 / (9 * shape)) * 3 * F.sqrt(shape)))
+
+
 def randomness(tokens: DataFrame) -> DataFrame:
     """Add ``encoding`` and ``p`` to rows with a ``value``: how well it agrees with random characters.
 
-    A small ``p`` speaks against randomness.  It is the least of three tests, corrected for their
-    number: chi-squared for the shares of lower case, upper case and other characters; runs above
+    A small ``p`` speaks against randomness.  It is the least of five tests, corrected for their
+    number: chi-squared for the counts of every character of the alphabet, and for the shares of
+    lower case, upper case and other characters; runs of characters of one such class; runs above
     and below the middle of the alphabet; and the correlation of neighbouring characters.
     """
     encoding = reduce(lambda rest, name: F.when(F.col("value").rlike(f"^({ENCODINGS[name][0]})$"), name).otherwise(rest), reversed(ENCODINGS), F.lit(None))
@@ -93,6 +117,11 @@ def randomness(tokens: DataFrame) -> DataFrame:
     chi = deviation(lower, F.col("e.lower")) + deviation(upper, F.col("e.upper")) + deviation(n - lower - upper, 1 - F.col("e.lower") - F.col("e.upper"))
     changes = total(F.transform("pairs", lambda p: F.when((p["a"] > 0) != (p["b"] > 0), 1.0).otherwise(0.0)))
     runs = F.abs(changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
+    classes = F.transform(F.split("coded", ""), lambda c: F.when(c.between("a", "z"), 1).when(c.between("A", "Z"), 2).otherwise(3))
+    alike = total(F.zip_with(F.slice(classes, 1, F.size("codes") - 1), F.slice(classes, 2, F.size("codes")), lambda a, b: F.when(a == b, 1.0).otherwise(0.0)))
+    power = lambda x: F.pow(F.col("e.lower"), F.lit(x)) + F.pow(F.col("e.upper"), F.lit(x)) + F.pow(1 - F.col("e.lower") - F.col("e.upper"), F.lit(x))
+    spread = (n - 1) * power(2) * (1 - power(2)) + 2 * (n - 2) * (power(3) - power(2) * power(2))
+    grouped = F.greatest(F.lit(0.0), (alike - 0.5 - (n - 1) * power(2)) / F.sqrt(spread))
     serial = F.abs(total(F.transform("pairs", lambda p: p["a"] * p["b"]))) / (F.sqrt(n - 1) * (k * k - 1) / 12)
 
     tested = (
@@ -101,10 +130,10 @@ def randomness(tokens: DataFrame) -> DataFrame:
         .withColumn("coded", F.when(F.col("encoding") == "grouped_hex", ungrouped).otherwise(F.col("value")))
         .withColumn("codes", codes)
         .withColumn("pairs", neighbours)
-        .withColumn("chi_p", F.when((F.col("e.lower") > 0) & (F.col("e.upper") > 0), F.exp(-chi / 2)).otherwise(2 * _upper_tail(F.sqrt(chi))))
-        .withColumn("p", F.least(F.lit(1.0), 3 * F.least("chi_p", 2 * _upper_tail(runs), 2 * _upper_tail(serial))))
+        .withColumn("share_p", F.when((F.col("e.lower") > 0) & (F.col("e.upper") > 0), F.exp(-chi / 2)).otherwise(2 * _upper_tail(F.sqrt(chi))))
+        .withColumn("p", F.least(F.lit(1.0), 5 * F.least(_evenness(F.col("codes"), n, k), "share_p", _upper_tail(grouped), 2 * _upper_tail(runs), 2 * _upper_tail(serial))))
     )
-    return tested.drop("e", "coded", "codes", "pairs", "chi_p")
+    return tested.drop("e", "coded", "codes", "pairs", "share_p")
 
 
 def random_tokens(tokens: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
