@@ -28,8 +28,14 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language, learning the languages from the labelled ones."""
-    return _without(docs, identify(docs, train_on(docs)).filter(F.col("lang") == UNKNOWN))
+    """Drop documents without any language, learning the languages from the labelled ones.
+
+    If no document has a label, no language can be told, and only texts without a letter go.
+    """
+    tagger = train_on(docs)
+    if not tagger.languages:
+        return _without(docs, docs.filter(~F.coalesce("text", F.lit("")).rlike(r"\p{L}")))
+    return _without(docs, identify(docs, tagger).filter(F.col("lang") == UNKNOWN))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
