@@ -24,7 +24,7 @@ MIN_ASSIGNED = 8
 # Runs of these characters are taken whole, so a minimum length in the pattern changes no match.
 ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
-TOKEN = "[A-Za-z0-9+/_-]{24,}"
+TOKEN = "[A-Za-z0-9+/_-]{16,}"
 PATTERNS = {"assign": ASSIGNMENT, "access": ACCESS_KEY, "hex": HEX, "random": TOKEN}
 
 # By encoding: the strings taken for it, first match first, and its characters in order.  Letters
@@ -33,7 +33,7 @@ ENCODINGS = {
     "hex": ("[0-9a-f]+", digits + "abcdef"),
     "upper_hex": ("[0-9A-F]+", digits + "ABCDEF"),
     "grouped_hex": ("[0-9a-f]{4,}(-[0-9a-f]{4,})+|[0-9A-F]{4,}(-[0-9A-F]{4,})+", digits + "abcdef"),
-    "base32": ("[A-Z2-7]+", "234567" + ascii_uppercase),
+    "base32": ("[A-Z]*[2-7][A-Z2-7]*", "234567" + ascii_uppercase),
     "lower_base32": ("[a-z]*[2-7][a-z2-7]*", "234567" + ascii_lowercase),
     "upper": ("[A-Z0-9]+", digits + ascii_uppercase),
     "lower": ("[a-z0-9]+", digits + ascii_lowercase),
@@ -98,7 +98,9 @@ def randomness(tokens: DataFrame) -> DataFrame:
     A small ``p`` speaks against randomness.  It is the least of five tests, corrected for their
     number: chi-squared for the counts of every character of the alphabet, and for the shares of
     lower case, upper case and other characters; runs of characters of one such class; runs above
-    and below the middle of the alphabet; and the correlation of neighbouring characters.
+    and below the middle of the alphabet; and the correlation of neighbouring characters.  Letters
+    of one case alone are also judged by the chance that random ones hold no digit, uncorrected:
+    at 16 characters it is 0.0055, which the correction would hide.
     """
     encoding = reduce(lambda rest, name: F.when(F.col("value").rlike(f"^({ENCODINGS[name][0]})$"), name).otherwise(rest), reversed(ENCODINGS), F.lit(None))
     share = lambda chars, kind: F.lit(sum(c in kind for c in chars) / len(chars))
@@ -131,7 +133,7 @@ def randomness(tokens: DataFrame) -> DataFrame:
         .withColumn("codes", codes)
         .withColumn("pairs", neighbours)
         .withColumn("share_p", F.when((F.col("e.lower") > 0) & (F.col("e.upper") > 0), F.exp(-chi / 2)).otherwise(2 * _upper_tail(F.sqrt(chi))))
-        .withColumn("p", F.least(F.lit(1.0), 5 * F.least(_evenness(F.col("codes"), n, k), "share_p", _upper_tail(grouped), 2 * _upper_tail(runs), 2 * _upper_tail(serial))))
+        .withColumn("p", F.least(F.when(F.col("value").rlike("^([a-z]+|[A-Z]+)$"), F.pow(F.lit(26 / 36), n)).otherwise(1.0), 5 * F.least(_evenness(F.col("codes"), n, k), "share_p", _upper_tail(grouped), 2 * _upper_tail(runs), 2 * _upper_tail(serial))))
     )
     return tested.drop("e", "coded", "codes", "pairs", "share_p")
 
