@@ -11,7 +11,9 @@ from tripstar.llm.bpe import encode_texts
 from tripstar.llm.decontamination import find_contained
 from tripstar.llm.exact_dedup import exact_duplicates
 from tripstar.llm.language_id import identify, train_on
+from tripstar.llm.lexical_search import build_index, search
 from tripstar.llm.line_dedup import dedup_lines
+from tripstar.llm.prefix_trie import ends_digests, prefix_trie
 from tripstar.llm.secret_scan import scan_secrets, spans_text
 from tripstar.llm.simhash import near_duplicates
 from tripstar.llm.substring_dedup import drop_repeated_bytes, drop_repeated_words
@@ -90,3 +92,17 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document has out of the later ones."""
     out = drop_repeated_words(read_table(spark, sf_dir, "documents"))
     return out.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What conversations have in common from their start, node by node, with a digest of their ends."""
+    nodes, ends = prefix_trie(turns, conversations)
+    digest = F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256")
+    return nodes.join(ends_digests(ends), "node", "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", digest
+    )
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that share most of their vocabulary with each benchmark item."""
+    return search(build_index(read_table(spark, sf_dir, "documents")), read_table(spark, sf_dir, "benchmark"))
