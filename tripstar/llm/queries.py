@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripstar.llm.bpe import encode_texts
 from tripstar.llm.decontamination import find_contained
 from tripstar.llm.exact_dedup import exact_duplicates
+from tripstar.llm.html_text import main_texts
 from tripstar.llm.language_id import identify, train_on
 from tripstar.llm.lexical_search import build_index, search
 from tripstar.llm.line_dedup import dedup_lines
@@ -106,3 +107,9 @@ def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
 def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten documents that share most of their vocabulary with each benchmark item."""
     return search(build_index(read_table(spark, sf_dir, "documents")), read_table(spark, sf_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    found = main_texts(read_table(spark, sf_dir, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
