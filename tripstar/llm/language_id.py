@@ -1,7 +1,7 @@
 """Language of texts, also mixed ones, by a linear-chain conditional random field over words.
 
-Every word has features for its affixes, its inner three-byte pieces and itself as an entry of
-the lexicon.  Their weights score each language; learned transitions say how often the language
+Every word has features for its affixes, all its three-byte pieces and itself as an entry of the
+lexicon; longer runs of letters, as in scripts without spaces, count as several words.  Their weights score each language; learned transitions say how often the language
 changes from one word to the next.  The forward-backward algorithm turns both into the
 probability of each language for each word, in the light of the whole text.
 """
@@ -9,20 +9,24 @@ probability of each language for each word, in the light of the whole text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 1000  # labelled documents the weights are learned from, at most
+SAMPLE_ROWS = 250  # labelled documents of each language that the weights are learned from, at most
 TABLE_BITS = 18
 SEQUENCE_WORDS = 48
 SEQUENCES = 6000
 EPOCHS = 4
-ROWS_AT_ONCE = 2500
+TEXT_AT_ONCE = 2**20  # characters tagged together; a longer text is taken in stretches of this size
+WORD_BYTES = 15
+WINDOW, MARGIN = 256, 64  # words labelled together, and those looked at before and after them
 UNKNOWN = "und"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _IN_WORD = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
@@ -36,8 +40,12 @@ def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     inside = _IN_WORD[data].view("i1")
     edges = np.diff(inside, prepend=np.int8(0))
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    stretches = -((starts - ends) // WORD_BYTES)
+    inner = np.arange(stretches.sum()) - np.repeat(np.cumsum(stretches) - stretches, stretches)
+    starts = np.repeat(starts, stretches) + inner * WORD_BYTES
+    ends = np.minimum(np.repeat(ends, stretches), starts + WORD_BYTES)
     first = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in joined)]))
-    size = np.minimum(ends - starts, 255).astype("u8")
+    size = (ends - starts).astype("u8")
 
     head, tail = np.zeros(len(starts), "u8"), np.zeros(len(starts), "u8")
     for k in range(8):
@@ -45,7 +53,7 @@ def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         head |= np.where(there, data[starts + k], 0).astype("u8") << np.uint64(8 * k)
         tail |= np.where(there, data[ends - 1 - k], 0).astype("u8") << np.uint64(8 * k)
     two, three = np.uint64(0xFFFF), np.uint64(0xFFFFFF)
-    pieces = [(head >> np.uint64(8 * k)) & three for k in range(1, 5)]
+    pieces = [(part >> np.uint64(8 * k)) & three for part, last in ((head, 6), (tail, 5)) for k in range(1, last)]
     columns = [head & two, head & three, tail & two, tail & three, *pieces, head ^ (tail * _MIX) ^ size]
     numbered = [((c + np.uint64(i << 56)) * _MIX) >> np.uint64(64 - TABLE_BITS) for i, c in enumerate(columns)]
     return np.stack(numbered, axis=1).astype("i4"), first
@@ -75,6 +83,24 @@ def posteriors(scores: np.ndarray, first: np.ndarray, change: np.ndarray) -> np.
     return both / both.sum(axis=1, keepdims=True)
 
 
+def windowed_posteriors(scores: np.ndarray, first: np.ndarray, change: np.ndarray) -> np.ndarray:
+    """As ``posteriors``, but long texts are taken in windows that overlap.
+
+    What lies beyond the margin has no measurable say in a label, and one long text takes no
+    more steps than many short ones.
+    """
+    size = np.diff(first)
+    windows = -(-size // WINDOW)
+    text = np.repeat(np.arange(len(size)), windows)
+    begin = first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)) * WINDOW
+    end = np.minimum(begin + WINDOW, first[text + 1])
+    left, right = np.maximum(begin - MARGIN, first[text]), np.minimum(end + MARGIN, first[text + 1])
+    starts = np.append(0, np.cumsum(right - left))
+    word = np.arange(starts[-1]) + np.repeat(left - starts[:-1], right - left)
+    own = (word >= np.repeat(begin, right - left)) & (word < np.repeat(end, right - left))
+    return posteriors(scores[word], starts, change)[own]
+
+
 @dataclass
 class Tagger:
     """Learned weights; labels are in the order of ``languages``."""
@@ -92,7 +118,7 @@ class Tagger:
     def label(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Probabilities (words x languages) and the first word of each text, with the end appended."""
         features, first = word_features(texts)
-        return posteriors(self._scores(features), first, np.exp(self.change).astype("f4")), first
+        return windowed_posteriors(self._scores(features), first, np.exp(self.change).astype("f4")), first
 
 
 def train(texts: list[str], languages: list[str], seed: int = 7) -> Tagger:
@@ -105,7 +131,7 @@ def train(texts: list[str], languages: list[str], seed: int = 7) -> Tagger:
     features, first = word_features(texts)
     label = np.repeat([names.index(x) for x in languages], np.diff(first)).astype("i4")
     tagger = Tagger(names, np.zeros((2**TABLE_BITS, len(names)), "f4"), np.zeros((len(names), len(names))))
-    usable = np.flatnonzero(np.diff(first) >= SEQUENCE_WORDS // 2)
+    usable = np.flatnonzero(np.diff(first) > 0)
     if len(names) < 2 or not len(usable):
         return tagger
     rng, half = np.random.default_rng(seed), SEQUENCE_WORDS // 2
@@ -114,8 +140,10 @@ def train(texts: list[str], languages: list[str], seed: int = 7) -> Tagger:
     for _ in range(EPOCHS * SEQUENCES // 200):
         chosen = rng.choice(usable, (200, 2))
         chosen[::2, 1] = chosen[::2, 0]
-        begin = first[chosen] + (rng.random((200, 2)) * (first[chosen + 1] - first[chosen] - half + 1)).astype("i8")
-        words = (begin[:, :, None] + np.arange(half)).reshape(-1)
+        size = first[chosen + 1] - first[chosen]
+        begin = (rng.random((200, 2)) * np.maximum(size - half + 1, 1)).astype("i8")
+        # A text too short for its half of a sequence is repeated.
+        words = (first[chosen][:, :, None] + (begin[:, :, None] + np.arange(half)) % size[:, :, None]).reshape(-1)
         truth, rows = np.eye(len(names), dtype="f4")[label[words]], features[words]
         scores, change = tagger._scores(rows), np.exp(tagger.change).astype("f4")
         found = posteriors(scores, ends, change)
@@ -135,12 +163,38 @@ def train(texts: list[str], languages: list[str], seed: int = 7) -> Tagger:
 
 
 def train_on(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows: int = SAMPLE_ROWS) -> Tagger:
-    """Train on a sample of at most ``rows`` labelled documents, spread evenly by a hash of the id."""
-    usable = labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("h"))
-    sample = usable.orderBy("h", "lang", "text").limit(rows).collect()
+    """Train on a sample of at most ``rows`` labelled documents of each language, chosen by a hash of the id.
+
+    The languages are counted first, so only about twice the sample is ever sent to the driver.
+    """
+    place = F.pmod(F.xxhash64(id_col), F.lit(10**9)).alias("place")
+    usable = labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), place)
+    counts = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    near = [(F.col("lang") == lang) & (F.col("place") <= 2 * 10**9 * rows // n) for lang, n in counts.items()]
+    if not near:
+        return train([], [])
+    found = usable.filter(reduce(Column.__or__, near)).limit(4 * rows * len(counts)).collect()
+    sample, taken = [], Counter()
+    for row in sorted(found, key=lambda r: (r["place"], r["lang"], r["text"])):
+        taken[row["lang"]] += 1
+        if taken[row["lang"]] <= rows:
+            sample.append(row)
     return train([r["text"] for r in sample], [r["lang"] for r in sample])
 
 
+def _groups(texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
+    """Stretches of texts with the number of their text, about ``TEXT_AT_ONCE`` characters at a time."""
+    rows, group, size = [], [], 0
+    for i, text in enumerate(texts):
+        for at in range(0, len(text), TEXT_AT_ONCE):
+            rows.append(i), group.append(text[at : at + TEXT_AT_ONCE])
+            size += len(group[-1])
+            if size >= TEXT_AT_ONCE:
+                yield rows, group
+                rows, group, size = [], [], 0
+    yield rows, group
+
+
 def identify(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``lang``, ``score`` and ``words_by_lang`` of every text.
 
@@ -156,22 +210,22 @@ def identify(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for start in range(0, len(batch), ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                found = [text or "" for text in part.column(1).to_pylist()]
-                found = [text if _LATIN.search(text) or any(map(str.isalpha, text)) else "" for text in found]
-                lang, score, counts = [UNKNOWN] * len(found), [0.0] * len(found), [[] for _ in found]
-                if model.languages:
-                    chance, first = model.label(found)
-                    best = chance.argmax(axis=1)
-                    for i, (a, b) in enumerate(zip(first[:-1], first[1:])):
-                        if b > a:
-                            mean = chance[a:b].mean(axis=0, dtype="f8")
-                            top = int(mean.argmax())
-                            lang[i], score[i] = model.languages[top], min(1.0, float(mean[top]))
-                            counts[i] = np.bincount(best[a:b], minlength=len(mean)).tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(lang), pa.array(score), pa.array(counts, pa.list_(pa.int64()))], names=["doc_id", "lang", "score", "words_by_lang"]
-                )
+            found = [text.as_py() or "" for text in batch.column(1)]
+            found = [text if _LATIN.search(text) or any(map(str.isalpha, text)) else "" for text in found]
+            total, counts = np.zeros((len(found), len(model.languages))), np.zeros((len(found), len(model.languages)), "i8")
+            for rows, group in _groups(found) if model.languages else ():
+                chance, first = model.label(group)
+                row = np.repeat(np.array(rows, "i8"), np.diff(first))
+                for k in range(len(model.languages)):
+                    total[:, k] += np.bincount(row, chance[:, k], len(found))
+                    counts[:, k] += np.bincount(row[chance.argmax(axis=1) == k], minlength=len(found))
+            words = counts.sum(axis=1)
+            best = [int(total[i].argmax()) if words[i] else None for i in range(len(found))]
+            columns = [
+                pa.array([UNKNOWN if k is None else model.languages[k] for k in best], pa.string()),
+                pa.array([0.0 if k is None else min(1.0, total[i, k] / words[i]) for i, k in enumerate(best)], pa.float64()),
+                pa.array([[] if k is None else counts[i].tolist() for i, k in enumerate(best)], pa.list_(pa.int64())),
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "lang", "score", "words_by_lang"])
 
     return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, lang string, score double, words_by_lang array<long>")

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from tripstar.llm.storage import stored
 
-SHARD_BYTES = 2**24  # a shard ends after this much text
+SHARD_BYTES = 2**23  # a shard ends after this much text
 SHARD_DOCUMENTS = 65_536
 ITEMS_AT_ONCE = 2000  # items that one pass over the index answers
 RANGES_AT_ONCE = 512  # ranges of documents opened together for each item
+ITEMS_TOGETHER = 16  # items whose ranges are opened in one go: more take memory, not less time
 
 _INDEX = "doc_ids array<long>, terms binary, holders binary, quarters binary, maxima binary"
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -165,11 +166,11 @@ class _Best:
         self.least[item[last]] = score[last]
 
 
-def search_shard(shard: dict, item: np.ndarray, state: np.ndarray, row: np.ndarray, weight: np.ndarray, best: _Best) -> None:
+def search_shard(shard: dict, item: np.ndarray, state: np.ndarray, row: np.ndarray, weight: np.ndarray, best: _Best, ranges: int) -> None:
     """Add the best documents of a shard for the items numbered in ``item``.
 
     ``state``, ``row`` and ``weight`` list the terms that the shard has: the place in ``item`` of
-    the item that asks for the term, the term's row, and what a full impact of it is worth.
+    the item that asks for the term, the term's row, and what a full impact of it is worth.  ``ranges`` of documents are opened at a time for each item.
     """
     quarters, maxima = np.frombuffer(shard["quarters"], "u1"), np.frombuffer(shard["maxima"], "u4").astype("f8")
     doc_ids, depth = shard["doc_ids"], shard["depth"]
@@ -183,7 +184,7 @@ def search_shard(shard: dict, item: np.ndarray, state: np.ndarray, row: np.ndarr
         order, place = _ranked(who, bound, column)
         rank = np.empty_like(place)
         rank[order] = place
-        now = (level > 0) & (rank < RANGES_AT_ONCE)
+        now = (level > 0) & (rank < ranges)
         opened = now[state]
         outer, next_level = np.flatnonzero(now), level[now] - 1
         number = np.cumsum(now) - 1
@@ -249,11 +250,11 @@ def _search_block(index: Index, item_ids: list, items: list[list[bytes]], k: int
                 names = terms.as_py().split()
                 number = {name: i for i, name in enumerate(names) if name in worth}
                 shard = {"doc_ids": doc_ids.values, "quarters": quarters.as_py(), "maxima": maxima.as_py(), "depth": _depth(len(names), len(doc_ids))}
-                for at in range(0, len(wanted), 64):
-                    entries = [(i, number[t], worth[t]) for i, terms in enumerate(wanted[at : at + 64]) for t in terms if t in number]
+                for at in range(0, len(wanted), ITEMS_TOGETHER):
+                    entries = [(i, number[t], worth[t]) for i, terms in enumerate(wanted[at : at + ITEMS_TOGETHER]) for t in terms if t in number]
                     if entries:
                         state, row, weight = np.array(entries, "i8").T
-                        search_shard(shard, np.arange(at, min(at + 64, len(wanted))), state, row, weight.astype("f8"), best)
+                        search_shard(shard, np.arange(at, min(at + ITEMS_TOGETHER, len(wanted))), state, row, weight.astype("f8"), best, RANGES_AT_ONCE)
         ids = pa.array([item_ids[i] for i in best.item.tolist()], pa.int64())
         yield pa.RecordBatch.from_arrays([ids, pa.array(best.item), pa.array(best.doc_id, mask=~best.known), pa.array(best.score)], names=["item_id", "item", "doc_id", "score"])
 
