@@ -35,7 +35,7 @@ def load_error_column(df: DataFrame) -> Column:
     codes = []
     for f in TRIP_CONTRACT:
         base = field_code(f, df.schema)
-        if f.name in AMOUNT_TO_FACT or f.name in CODE_TO_FACT:
+        if f.name in df.columns and (f.name in AMOUNT_TO_FACT or f.name in CODE_TO_FACT):
             extra = oversize_code(f.name)
             base = extra if base is None else F.coalesce(base, extra)
         codes.append(base)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.contracts import LEDGER_SCHEMA
-from tripstar.sinks.store import read_or_empty
+from tripstar.sinks.store import append, read_or_empty
 
 LEDGER_COLUMNS = tuple(LEDGER_SCHEMA.fieldNames())
 
@@ -103,4 +103,4 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_ledger(events: DataFrame, path: str) -> None:
-    events.select(*LEDGER_COLUMNS).coalesce(1).write.mode("append").parquet(path)
+    append(events.select(*LEDGER_COLUMNS).coalesce(1), path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,8 +44,20 @@ def replace_table(spark: SparkSession, table: str, rows: DataFrame, location: st
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
 
 
-def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def append(df: DataFrame, path: str) -> None:
+    """Add rows to the Parquet table at ``path``, also while other jobs add theirs.
+
+    Spark's own append mode lets two jobs share one folder of unfinished files, and the first to
+    end removes the other's.  Here each job writes to a folder of its own, which readers skip, and
+    then moves its files into the table.
+    """
+    spark = df.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target, own = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(path, f"_adding-{uuid.uuid4().hex}")
+    df.write.parquet(own.toString())
+    fs = target.getFileSystem(conf)
+    for status in fs.listStatus(own):
+        name = status.getPath().getName()
+        if name.endswith(".parquet") and not fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(target, name)):
+            raise OSError(f"could not move {status.getPath()} into {path}")
+    fs.delete(own, True)

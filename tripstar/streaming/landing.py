@@ -16,15 +16,13 @@ from pyspark.sql import types as T
 
 from tripstar.contracts import TRIP_COLUMNS, TRIP_SCHEMA
 from tripstar.operators.validate import good_rows
-from tripstar.sources.tables import ROW_INDEX, ROW_PATH
-from tripstar.plans.loads import load_files
+from tripstar.plans.loads import load_paths
 
 LANDING_SCHEMA = T.StructType(list(TRIP_SCHEMA.fields) + [T.StructField("source_file", T.StringType())])
 
 
-def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1, with_position: bool = False) -> DataFrame:
-    """The landing folder as a stream; ``with_position`` adds each row's physical file path and
-    row index, the order key surrogate keys use."""
+def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """The trips of the landing folder as a stream."""
     s = (
         spark.readStream.schema(LANDING_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -32,10 +30,7 @@ def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1, w
         .parquet(folder)
     )
     # Files as delivered don't hold their own name.
-    s = s.withColumn("source_file", F.coalesce("source_file", F.col("_metadata.file_name")))
-    if with_position:
-        s = s.select("*", F.col("_metadata.file_path").alias(ROW_PATH), F.col("_metadata.row_index").alias(ROW_INDEX))
-    return s
+    return s.withColumn("source_file", F.coalesce("source_file", F.col("_metadata.file_name")))
 
 
 def _run(writer, available_now: bool = True) -> None:
@@ -136,15 +131,14 @@ def run_landing_load(
     """Each arriving file is loaded as one audited batch (see ``tripstar.plans.loads``).
 
     A micro-batch may carry up to ``files_per_batch`` files; each still gets its own batch
-    number and id range, in file-name order.  The ledger makes replays harmless: a file whose
+    number and id range, in file-name order.  The stream only tells which files have arrived, and
+    they are read with the layout each has.  The ledger makes replays harmless: a file whose
     latest attempt is ``success`` is skipped, so a micro-batch replayed after a crash loads
     nothing twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            load_files(spark, batch, wh)
-        finally:
-            batch.unpersist()
+        paths = [r[0] for r in batch.distinct().collect()]
+        load_paths(spark, paths, wh, owner=checkpoint)
 
-    _run(landing_stream(spark, landing, files_per_batch, with_position=True).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+    arrivals = spark.readStream.schema("source_file string").option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false").parquet(landing)
+    _run(arrivals.select(F.col("_metadata.file_path")).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
