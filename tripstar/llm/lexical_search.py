@@ -2,7 +2,7 @@
 
 Documents are indexed in shards.  A shard is a grid of terms by documents, cut into quarters again
 and again down to single cells.  Only quarters that hold anything are kept: one byte says which of
-a cell's quarters exist, one number gives the highest impact inside.  A search starts with all
+a cell's quarters exist, one number, packed with the others, gives the highest impact inside.  A search starts with all
 documents of a shard and follows the rows of all terms of an item at once.  The sum of the maxima
 bounds every score in a range of documents, so the most promising ranges are opened first, and
 ranges that can't reach the best documents found so far never.
@@ -94,7 +94,7 @@ def _packed(doc_ids: list, texts: list[bytes], documents: int, total: int) -> pa
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
         quarters, maxima = build_treap(place[term], doc, impact(uses, length[doc], documents, total), _depth(len(names), len(texts)))
-        columns = [[c] for c in (doc_ids, b" ".join(names.take(pa.array(order)).to_pylist()), holders[order].astype("i4").tobytes(), quarters.tobytes(), maxima.tobytes())]
+        columns = [[c] for c in (doc_ids, b" ".join(names.take(pa.array(order)).to_pylist()), holders[order].astype("i4").tobytes(), quarters.tobytes(), pa.compress(maxima.tobytes(), "zstd", asbytes=True))]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[f.split()[0] for f in _INDEX.split(", ")])
 
 
@@ -172,7 +172,9 @@ def search_shard(shard: dict, item: np.ndarray, state: np.ndarray, row: np.ndarr
     ``state``, ``row`` and ``weight`` list the terms that the shard has: the place in ``item`` of
     the item that asks for the term, the term's row, and what a full impact of it is worth.  ``ranges`` of documents are opened at a time for each item.
     """
-    quarters, maxima = np.frombuffer(shard["quarters"], "u1"), np.frombuffer(shard["maxima"], "u4").astype("f8")
+    quarters = np.frombuffer(shard["quarters"], "u1")
+    size = 4 * (int(_COUNT[quarters].sum()) + 1)
+    maxima = np.frombuffer(pa.decompress(shard["maxima"], size, "zstd"), "u4").astype("f8")
     doc_ids, depth = shard["doc_ids"], shard["depth"]
     below = np.cumsum(_COUNT[quarters]) - _COUNT[quarters] + 1  # the first quarter of each cell
     # A state is a range of documents for one item: its level and its number there.  Each term
