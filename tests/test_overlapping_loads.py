@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tests.test_deliveries import deliver, warehouse
 from tests.test_streaming import trip
-from tripstar.contracts import FACT_SCHEMA, LEDGER_SCHEMA
+from tripstar.contracts import FACT_SCHEMA, LEDGER_SCHEMA, TRIP_SCHEMA
 from tripstar.operators import claims as claims_module
+from tripstar.operators.facts import load_error_column
 from tripstar.operators.ledger import ledger_state
-from tripstar.plans import loads
-from tripstar.plans.loads import load_folder
+from tripstar.plans import dimension_jobs, loads
+from tripstar.plans.loads import Warehouse, load_folder, merge_redelivered
+from tripstar.plans.trip_reports import build_date_dimension
 from tripstar.sinks.store import append
-from tripstar.sources.folders import route_trip_folder
+from tripstar.sources.folders import read_delivered, route_trip_folder
 from tripstar.streaming.landing import run_landing_load
 
 
@@ -133,3 +135,35 @@ def test_families_of_different_layouts_are_read_together(spark, scratch_dir):
     rows = route_trip_folder(spark, changed_layouts(spark, scratch_dir))["yellow"]
     assert rows.groupBy("source_file").count().filter("count = 2").count() == 4
     assert dict(rows.dtypes)["passenger_count"] == "double" and rows.filter("zone_fee = 0").count() == 2
+
+
+def test_a_new_delivery_replaces_only_the_batches_of_its_file(spark, scratch_dir):
+    landing = landing_of(spark, scratch_dir, 3)
+    wh = Warehouse(*(os.path.join(scratch_dir, name) for name in ("facts", "ledger", "errors")), fact_table="facts_by_batch")
+    load_folder(spark, landing, wh)
+    files = lambda: {r.BatchNo: r.path for r in spark.table("facts_by_batch").select("BatchNo", F.col("_metadata.file_path").alias("path")).distinct().collect()}
+    before = files()
+    again = read_delivered(spark, [os.path.join(landing, "yellow_1.parquet")], TRIP_SCHEMA, load_error_column)
+    after = merge_redelivered(spark, again.limit(1), wh).collect()
+    assert sorted((r.BatchNo, r.Id) for r in after) == [(1, 1), (1, 2), (3, 5), (3, 6), (4, 7)]
+    now = files()
+    assert {b: now[b] for b in (1, 3)} == {b: before[b] for b in (1, 3)} and os.path.exists(before[2].removeprefix("file:"))
+    scan = spark.table("facts_by_batch").filter("BatchNo = 4")._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryFileIndex(1 paths)" in scan
+    with pytest.raises(ValueError, match="fact_table"):
+        merge_redelivered(spark, again, warehouse(scratch_dir))
+
+
+def test_dimensions_come_from_one_scan_of_the_trips(spark, data_root, scratch_dir, monkeypatch):
+    scans, read = [], dimension_jobs.valid_trips
+    monkeypatch.setattr(dimension_jobs, "valid_trips", lambda *args: scans.append(args) or read(*args))
+    base = os.path.join(data_root, "sf0.001")
+    sizes = {r.dimension: r.row_count for r in dimension_jobs.bootstrap_dimensions_at(spark, base, scratch_dir).collect()}
+    assert len(scans) == 1
+    assert dimension_jobs.trip_keys(read(spark, base))._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    codes = {r.dimension: r["count"] for r in dimension_jobs.build_code_dimensions(spark, base).groupBy("dimension").count().collect()}
+    assert (sizes["dim_vendor_codes"], sizes["dim_payment_types"], sizes["dim_rate_codes"]) == (codes["vendor"], codes["payment_type"], codes["rate_code"])
+    assert sizes["dim_date"] == build_date_dimension(spark, base).count()
+    scans.clear()
+    dimension_jobs.bootstrap_dimensions_at(spark, base, scratch_dir)
+    assert not scans
