@@ -1,6 +1,8 @@
 """Scale guards: broadcasts only under a byte bound; spreading only under-partitioned inputs."""
 
-from tripstar.operators.bounded import bounded_broadcast, row_bytes
+from pyspark.sql import functions as F
+
+from tripstar.operators.bounded import bounded_broadcast
 from tripstar.sources.tables import spread
 
 
@@ -10,9 +12,10 @@ def hinted(df) -> bool:
 
 def test_broadcast_only_under_the_bound(spark):
     df = spark.range(1000).selectExpr("id", "cast(id as string) AS name")
-    assert row_bytes(df) == 8 + 32 + 16
+    size = sum(8 + 8 + len(str(i)) + 16 for i in range(1000))
     assert hinted(bounded_broadcast(df))
-    assert not hinted(bounded_broadcast(df, max_bytes=100 * row_bytes(df)))
+    assert hinted(bounded_broadcast(df, max_bytes=size))
+    assert not hinted(bounded_broadcast(df, max_bytes=size - 1))
 
 
 def test_spread_only_when_fewer_partitions_than_cores(spark):
@@ -21,3 +24,10 @@ def test_spread_only_when_fewer_partitions_than_cores(spark):
     assert spread(one).rdd.getNumPartitions() == cores
     many = spark.range(0, 100, numPartitions=cores * 2)
     assert spread(many).rdd.getNumPartitions() == cores * 2
+
+
+def test_long_values_count_with_their_real_length(spark):
+    texts = spark.range(4).select(F.repeat(F.lit("x"), 5000).alias("text"))
+    arrays = spark.range(4).select(F.array_repeat(F.lit(1), 1000).alias("numbers"), F.create_map(F.lit("k"), F.array_repeat(F.lit("v"), 100)).alias("m"))
+    assert not hinted(bounded_broadcast(texts, 20_000)) and hinted(bounded_broadcast(texts, 21_000))
+    assert not hinted(bounded_broadcast(arrays, 32_000)) and hinted(bounded_broadcast(arrays, 60_000))
