@@ -21,11 +21,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.storage import stored
+from tripstar.llm.storage import numbered, stored
 
 PIECE = 2**18  # units looked at together; longer texts are taken in overlapping pieces
 POSITION_BITS = 20
-STRETCH = "doc_id long, base long, anchor int, start int, n int, key long, whole long"
+PLACE = "base long, anchor int, start int, n int"
+STRETCH = f"{PLACE}, key long, whole long"
 
 
 @dataclass
@@ -110,44 +111,48 @@ class Windows:
         return row, [anchor[row], start[row] + window, count, key, whole]
 
 
-def _batch(ids: np.ndarray, bases: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
-    kinds = ["i8", "i8", "i4", "i4", "i4", "u8", "u8"]
-    arrays = [np.asarray(c).astype(k) for c, k in zip([ids, bases, *columns], kinds)]
-    names = ["doc_id", "base", "anchor", "start", "n", "key", "whole"]
-    return pa.RecordBatch.from_arrays([pa.array(a.view("i8") if a.dtype == "u8" else a) for a in arrays], names=names)
+def _batch(texts: pa.RecordBatch, rows: np.ndarray, bases: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """Stretches, each with the columns of ``texts`` at its place in ``rows``."""
+    kinds = ["i8", "i4", "i4", "i4", "u8", "u8"]
+    arrays = [np.asarray(c).astype(k) for c, k in zip([bases, *columns], kinds)]
+    arrays = [pa.array(a.view("i8") if a.dtype == "u8" else a) for a in arrays]
+    return pa.RecordBatch.from_arrays([*texts.take(pa.array(rows)).columns, *arrays], names=[*texts.schema.names, "base", "anchor", "start", "n", "key", "whole"])
 
 
 def repeated(texts: DataFrame, windows: Windows, earlier: bool) -> DataFrame:
-    """Ranges of repeated windows: ``doc_id``, ``start`` and ``n``, the number of windows.
+    """Ranges of repeated windows: ``row``, ``start`` and ``n``, the number of windows.
 
-    ``texts`` has ``doc_id`` (long) and ``text``.  With ``earlier`` a window counts as repeated if
-    it also starts in a document with a smaller id, otherwise if it also starts anywhere else.
+    ``texts`` has ``row``, ``doc_id`` (both long) and ``text``.  With ``earlier`` a window counts as
+    repeated if it also starts in a document with a smaller id, otherwise if it also starts
+    anywhere else.
     """
+    ids = ["row", "doc_id"] if earlier else ["row"]
+    id_types = "".join(f"{c} long, " for c in ids)
 
     def coarse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 200):
-                part, ids, bases, columns = batch.slice(at, 200), [], [], []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
+                part, rows, bases, columns = batch.slice(at, 200), [], [], []
+                for row, text in enumerate(part.column("text")):
                     for base, found in windows.stretches((text.as_py() or "").encode()):
-                        ids.append(doc_id), bases.append(base), columns.append(found)
+                        rows.append(row), bases.append(base), columns.append(found)
                 if columns:
                     sizes = [len(c[0]) for c in columns]
-                    yield _batch(np.repeat(ids, sizes), np.repeat(bases, sizes), [np.concatenate(c) for c in zip(*columns)])
+                    yield _batch(part.select(ids), np.repeat(rows, sizes), np.repeat(bases, sizes), [np.concatenate(c) for c in zip(*columns)])
 
-    found, left = _compared(stored(texts.mapInArrow(coarse, STRETCH), "stretches"), earlier)
-    wanted = left.groupBy("doc_id").agg(F.collect_list(F.struct("base", "anchor", "start", "n")).alias("wanted"))
+    found, left = _compared(stored(texts.mapInArrow(coarse, id_types + STRETCH), "stretches"), earlier)
+    wanted = left.groupBy("row").agg(F.collect_list(F.struct("base", "anchor", "start", "n")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, ranges in zip(*(batch.column(c) for c in ("doc_id", "text", "wanted"))):
+            for at, (text, ranges) in enumerate(zip(batch.column("text"), batch.column("wanted"))):
                 units, ranges = windows.units((text.as_py() or "").encode()), ranges.as_py()
                 ends = [(units.starts[r["base"] + r["start"]], units.starts[r["base"] + r["start"] + r["n"] + windows.size - 1]) for r in ranges]
-                columns = {k: pa.array([r[k] for r in ranges], pa.int64() if k == "base" else pa.int32()) for k in ("base", "anchor", "start", "n")}
-                yield pa.RecordBatch.from_pydict({"doc_id": pa.array([doc_id.as_py()] * len(ranges), pa.int64()), **columns, "piece": pa.array([units.data[a:b] for a, b in ends], pa.binary())})
+                places = {k: pa.array([r[k] for r in ranges], pa.int64() if k == "base" else pa.int32()) for k in ("base", "anchor", "start", "n")}
+                owner = {c: batch.column(c).take(pa.array([at] * len(ranges), pa.int64())) for c in ids}
+                yield pa.RecordBatch.from_pydict({**owner, **places, "piece": pa.array([units.data[a:b] for a, b in ends], pa.binary())})
 
-    place = "doc_id long, base long, anchor int, start int, n int"
-    pieces = stored(texts.join(wanted, "doc_id").mapInArrow(cut, f"{place}, piece binary"), "unlike-stretches")
+    pieces = stored(texts.join(wanted, "row").mapInArrow(cut, f"{id_types}{PLACE}, piece binary"), "unlike-stretches")
     every = [found]
     for width in windows.steps:
 
@@ -155,11 +160,11 @@ def repeated(texts: DataFrame, windows: Windows, earlier: bool) -> DataFrame:
             for batch in batches:
                 for at in range(0, len(batch), 2000):
                     part = batch.slice(at, 2000)
-                    ids, bases, anchor, start, n = (part.column(c).to_numpy().astype("i8") for c in ("doc_id", "base", "anchor", "start", "n"))
+                    bases, anchor, start, n = (part.column(c).to_numpy().astype("i8") for c in ("base", "anchor", "start", "n"))
                     row, columns = windows.finer(part.column("piece").to_pylist(), anchor, start, n, width)
-                    yield _batch(ids[row], bases[row], columns)
+                    yield _batch(part.select(ids), row, bases[row], columns)
 
-        found, left = _compared(stored(pieces.mapInArrow(fine, STRETCH), "finer-stretches"), earlier)
+        found, left = _compared(stored(pieces.mapInArrow(fine, id_types + STRETCH), "finer-stretches"), earlier)
         every.append(found)
         if width > 1:
             pieces = _narrowed(pieces, left, windows)
@@ -168,8 +173,9 @@ def repeated(texts: DataFrame, windows: Windows, earlier: bool) -> DataFrame:
 
 def _narrowed(pieces: DataFrame, left: DataFrame, windows: Windows) -> DataFrame:
     """The texts of the finer stretches ``left``, cut from the pieces that hold them."""
-    inner = left.select("doc_id", "base", "anchor", F.col("start").alias("from"), F.col("n").alias("count"))
-    both = pieces.join(inner, ["doc_id", "base", "anchor"]).filter("from >= start and from < start + n")
+    inner = left.select("row", "base", "anchor", F.col("start").alias("from"), F.col("n").alias("count"))
+    both = pieces.join(inner, ["row", "base", "anchor"]).filter("from >= start and from < start + n")
+    names = pieces.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,10 +183,10 @@ def _narrowed(pieces: DataFrame, left: DataFrame, windows: Windows) -> DataFrame
             for piece, start, begin, count in zip(*(batch.column(c).to_pylist() for c in ("piece", "start", "from", "count"))):
                 units = windows.units(piece)
                 texts.append(units.data[units.starts[begin - start] : units.starts[begin - start + count + windows.size - 1]])
-            columns = [batch.column(c) for c in ("doc_id", "base", "anchor", "from", "count")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.binary())], names=["doc_id", "base", "anchor", "start", "n", "piece"])
+            new = {"start": batch.column("from"), "n": batch.column("count"), "piece": pa.array(texts, pa.binary())}
+            yield pa.RecordBatch.from_pydict({c: new[c] if c in new else batch.column(c) for c in names})
 
-    return stored(both.mapInArrow(cut, "doc_id long, base long, anchor int, start int, n int, piece binary"), "unlike-stretches")
+    return stored(both.mapInArrow(cut, pieces.schema), "unlike-stretches")
 
 
 def _compared(rows: DataFrame, earlier: bool) -> tuple[DataFrame, DataFrame]:
@@ -188,19 +194,25 @@ def _compared(rows: DataFrame, earlier: bool) -> tuple[DataFrame, DataFrame]:
 
     Of equal stretches only those of the first document are looked at again, on behalf of all.
     """
+    order = "doc_id" if earlier else "row"
     uses = rows.groupBy("key").agg(F.count("*").alias("uses"), (F.min("whole") != F.max("whole")).alias("unlike"))
     shared = stored(rows.join(stored(uses.filter("uses > 1").drop("uses"), "shared-keys"), "key"), "shared-stretches")
-    texts = stored(shared.groupBy("key", "whole").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "stretch-texts")
-    placed = shared.join(texts, ["key", "whole"])
-    again = F.col("doc_id") > F.col("first_id") if earlier else F.col("copies") > 1
-    out = stored(placed.select("doc_id", "base", "anchor", "start", "n", again.alias("again"), ((F.col("doc_id") == F.col("first_id")) & F.col("unlike")).alias("closer")).filter("again or closer"), "judged-stretches")
-    return out.filter("again").select("doc_id", (F.col("base") + F.col("start")).alias("start"), "n"), out.filter("closer").drop("again", "closer")
+    texts = stored(shared.groupBy("key", "whole").agg(F.min(order).alias("first"), F.count("*").alias("copies")), "stretch-texts")
+    again = F.col(order) > F.col("first") if earlier else F.col("copies") > 1
+    closer = (F.col(order) == F.col("first")) & F.col("unlike")
+    judged = shared.join(texts, ["key", "whole"]).withColumns({"again": again, "closer": closer}).filter("again or closer")
+    out = stored(judged.drop("key", "whole", "unlike", "first", "copies"), "judged-stretches")
+    return out.filter("again").select("row", (F.col("base") + F.col("start")).alias("start"), "n"), out.filter("closer").drop("again", "closer")
 
 
 def without_repeats(docs: DataFrame, windows: Windows, earlier: bool, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id``, ``kept`` (binary: what no repeated window covers), ``n_units``, ``n_removed``, ``n_spans``."""
-    texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    ranges = repeated(texts, windows, earlier).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("ns"))
+    """``doc_id``, ``kept`` (binary: what no repeated window covers), ``n_units``, ``n_removed``, ``n_spans``.
+
+    With ``earlier``, rows with a null id come after all others.
+    """
+    texts = numbered(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")))
+    ordered = texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(2**63 - 1)))
+    ranges = repeated(ordered, windows, earlier).groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("ns"))
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,4 +233,4 @@ def without_repeats(docs: DataFrame, windows: Windows, earlier: bool, id_col: st
                 columns = [pa.array(c, k) for c, k in zip(zip(*out), (pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", "kept", "n_units", "n_removed", "n_spans"])
 
-    return texts.join(ranges, "doc_id", "left").mapInArrow(drop, "doc_id long, kept binary, n_units long, n_removed long, n_spans long")
+    return texts.join(ranges, "row", "left").mapInArrow(drop, "doc_id long, kept binary, n_units long, n_removed long, n_spans long")

@@ -13,8 +13,8 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Strings lie within one document, may overlap and are judged on the input.  Returns ``doc_id``,
     ``kept`` (binary, as a cut may split a character), ``n_bytes``, ``n_removed`` and ``n_spans``,
-    the number of removed runs.  Null texts count as empty; ids are integers and unique, and rows
-    with a null id are left out.  Other columns are ignored.
+    the number of removed runs.  Null texts count as empty.  Ids are integers; rows with a repeated
+    or null id are searched and returned like any other.  Other columns are ignored.
     """
     out = without_repeats(docs, Windows(Units.of_bytes, length, 16, (16, 1)), False, id_col, text_col)
     return out.withColumnRenamed("n_units", "n_bytes")
@@ -25,8 +25,9 @@ def drop_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Words are runs without ASCII blanks.  Passages lie within one document, may overlap and are
     judged on the input.  Returns ``doc_id``, ``text`` (the words left, one space between them),
-    ``n_words`` and ``n_removed``.  Null texts have no words; ids are integers and unique, and rows
-    with a null id are left out.  Other columns are ignored.
+    ``n_words`` and ``n_removed``.  Null texts have no words.  Ids are integers; rows that repeat an
+    id are returned one by one and keep what they share, and rows with a null id come after all
+    others.  Other columns are ignored.
     """
     out = without_repeats(docs, Windows(Units.of_words, length, 8, (1,)), True, id_col, text_col)
     kept = F.rtrim(F.decode("kept", "utf-8"))
