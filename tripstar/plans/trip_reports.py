@@ -13,12 +13,12 @@ from tripstar.contracts import AMOUNT_COLUMNS, TRIP_COLUMNS
 from tripstar.functions.text import is_finite
 from tripstar.operators.bounded import bounded_broadcast
 from tripstar.operators.validate import good_rows
-from tripstar.session import freeze
+from tripstar.session import freeze, stored
 from tripstar.operators.zones import attach_zone
 from tripstar.plans.sqlparts import VALID_TRIPS_CTE, ZONE_LOOKUP_CTE
 from tripstar.plans.zone_jobs import zone_lookup_of
 from tripstar.operators.keys import assign_surrogate_keys as number
-from tripstar.sources.tables import ROW_INDEX, ROW_PATH, read_table, read_trips_keyed, spread, table_path
+from tripstar.sources.tables import ROW_INDEX, ROW_PATH, read_table, read_trips_keyed, table_path
 
 
 def valid_trips(spark: SparkSession, base: str) -> DataFrame:
@@ -332,7 +332,9 @@ def assign_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
     """Fact ids for the valid trips: continuing after the stored ids, one range per file in
     file-name order, independent of partitioning (see ``tripstar.operators.keys``)."""
     seed = read_table(spark, base, "fleet_facts").agg(F.coalesce(F.max("Id"), F.lit(0)) + 1).first()[0]
-    good = good_rows(spread(read_trips_keyed(spark, table_path(base, "yellow_trips"))))
+    trips = good_rows(read_trips_keyed(spark, table_path(base, "yellow_trips")))
+    # Numbering reads its rows twice; so they are checked once and only their keys are kept.
+    good = stored(trips.select("source_file", ROW_PATH, ROW_INDEX), "valid-trip-keys")
     return number(good, seed, "source_file", [ROW_PATH, ROW_INDEX]).select("source_file", "Id")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -59,3 +60,15 @@ def freeze(df: DataFrame) -> DataFrame:
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet in a new folder under the checkpoint folder and read it back.
+
+    This cuts the lineage, survives lost executors and gives later steps a plain scan that reads
+    only the columns they need.  The folder must stay until results read from it are written; it
+    can be cleared with the rest of the checkpoint folder afterwards.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

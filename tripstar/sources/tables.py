@@ -32,14 +32,3 @@ def read_trips_keyed(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias(ROW_PATH),
         F.col("_metadata.row_index").alias(ROW_INDEX),
     )
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A single large file with one row group is read by one task; for CPU-heavy work
-    (validation, typing) it is cheaper to shuffle it once across the cores.  Inputs made of
-    many files already have enough partitions and are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
