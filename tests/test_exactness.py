@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 from decimal import Decimal
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.money import mean_of_cents
 from tripstar.functions.text import dotted_datetime_to_ntz
+from tripstar.operators.facts import load_error_column
 from tripstar.operators.graph import pagerank
 from tripstar.plans.maintenance import compact_facts_by_month
 from tripstar.plans.trip_reports import trip_minutes
@@ -48,3 +50,13 @@ def test_a_large_month_is_written_as_several_files(spark, scratch_dir):
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
     assert [(r["pickup_month"], r["rows"]) for r in report] == [("2024-01", 200_000)]
     assert len(spark.read.parquet(f"{scratch_dir}/months").inputFiles()) > 1
+
+
+def test_amounts_beyond_the_fact_type_are_found_without_a_cast(spark, capsys):
+    edge = 99_999_999.995
+    totals = [1.0, math.nextafter(edge, 0), edge, -edge, math.nan, math.inf]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(totals)], "n int, total_amount double")
+    found = rows.select("n", F.coalesce(load_error_column(rows), F.lit("")).contains("total_amount:type").alias("large"), F.col("total_amount").try_cast("decimal(10,2)").isNull().alias("no_cast"))
+    assert [(r.large, r.no_cast) for r in found.orderBy("n").collect()] == [(x, x) for x in (False, False, True, True, True, True)]
+    rows.select(load_error_column(rows)).explain(True)
+    assert "decimal" not in capsys.readouterr().out
