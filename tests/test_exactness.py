@@ -9,7 +9,7 @@ from tripstar.functions.money import mean_of_cents
 from tripstar.functions.text import dotted_datetime_to_ntz
 from tripstar.operators.facts import load_error_column
 from tripstar.operators.graph import pagerank
-from tripstar.plans.maintenance import compact_facts_by_month
+from tripstar.plans.maintenance import compact_facts_by_month, merge_daily_summary, write_daily_summary
 from tripstar.plans.trip_reports import trip_minutes
 
 
@@ -60,3 +60,19 @@ def test_amounts_beyond_the_fact_type_are_found_without_a_cast(spark, capsys):
     assert [(r.large, r.no_cast) for r in found.orderBy("n").collect()] == [(x, x) for x in (False, False, True, True, True, True)]
     rows.select(load_error_column(rows)).explain(True)
     assert "decimal" not in capsys.readouterr().out
+
+
+def test_daily_summary_has_one_file_per_day(spark, tmp_path):
+    days = [(dt.date(2024, 1, 1 + i % 3), i, Decimal("2.50"), Decimal("2.00")) for i in range(60)]
+    facts = spark.createDataFrame(days, "PickupDate date, PickupLocationDimensionId int, TotalAmount decimal(10,2), FareAmount decimal(10,2)")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        write_daily_summary(facts, str(tmp_path / "summary"))
+        written = [len(list(day.glob("*.parquet"))) for day in (tmp_path / "summary").glob("pickup_date=*")]
+        merge_daily_summary(spark, str(tmp_path / "summary"), facts)
+        merged = [len(list(day.glob("*.parquet"))) for day in (tmp_path / "summary").glob("pickup_date=*")]
+    finally:
+        spark.conf.unset(setting)
+    assert written == merged == [1, 1, 1]
+    assert spark.read.parquet(str(tmp_path / "summary")).agg(F.sum("trips")).first()[0] == 120
